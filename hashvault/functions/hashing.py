@@ -19,10 +19,11 @@ staged:
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Placeholder for a missing part and the separators of hashed text.
 NULL_PLACEHOLDER = "^^"
@@ -32,27 +33,47 @@ SURROGATE_SEPARATOR = "-"
 # The pointer a point-in-time row carries before its key has any version.
 GHOST_KEY = "0" * 32
 
+# Types whose plain text form needs no trimming or case folding.
+_PLAIN_TEXT_TYPES = (T.IntegralType, T.DecimalType, T.DateType)
+
 
 def _as_column(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def key_text(c: str | Column) -> Column:
-    """Normalised text of one value: trimmed, upper-cased, empty as NULL."""
-    text = F.upper(F.trim(_as_column(c).cast("string")))
+def key_text(c: str | Column, dtype: T.DataType | None = None) -> Column:
+    """Normalised text of one value: trimmed, upper-cased, empty as NULL.
+
+    With a known numeric or date ``dtype`` the plain cast already is the
+    normalised text (no letters, no spaces, never empty), so the string
+    functions are skipped.
+    """
+    raw = _as_column(c).cast("string")
+    if isinstance(dtype, _PLAIN_TEXT_TYPES):
+        return raw
+    text = F.upper(F.trim(raw))
     return F.when(text == F.lit(""), F.lit(None).cast("string")).otherwise(text)
 
 
+def hash_from_texts(texts: Sequence[Column]) -> Column:
+    """Hash key over already-normalised texts; NULL only if every text is NULL."""
+    if len(texts) == 1:
+        return F.md5(texts[0])
+    joined = F.concat_ws(KEY_SEPARATOR, *[F.coalesce(t, F.lit(NULL_PLACEHOLDER)) for t in texts])
+    return F.when(F.coalesce(*texts).isNotNull(), F.md5(joined))
+
+
+def hashdiff_from_texts(texts: Mapping[str, Column]) -> Column:
+    """Fingerprint over already-normalised texts keyed by name, taken in name order; never NULL."""
+    parts = [F.coalesce(texts[name], F.lit(NULL_PLACEHOLDER)) for name in sorted(texts)]
+    return F.md5(F.concat_ws(KEY_SEPARATOR, *parts))
+
+
 def hash_key(*cols: str | Column) -> Column:
     """Hash key over an ordered list of key parts; NULL only if all are missing."""
     if not cols:
         raise ValueError("hash_key needs at least one column")
-    texts = [key_text(c) for c in cols]
-    if len(texts) == 1:
-        return F.md5(texts[0])
-    joined = F.concat_ws(KEY_SEPARATOR, *[F.coalesce(t, F.lit(NULL_PLACEHOLDER)) for t in texts])
-    any_present = F.coalesce(*texts).isNotNull()
-    return F.when(any_present, F.md5(joined))
+    return hash_from_texts([key_text(c) for c in cols])
 
 
 def hashdiff(columns: Mapping[str, str | Column], case_sensitive: bool = False) -> Column:
@@ -63,16 +84,14 @@ def hashdiff(columns: Mapping[str, str | Column], case_sensitive: bool = False)
     """
     if not columns:
         raise ValueError("hashdiff needs at least one column")
-    parts = []
-    for name in sorted(columns):
-        value = _as_column(columns[name])
+    texts = {}
+    for name, value in columns.items():
         if case_sensitive:
-            text = F.trim(value.cast("string"))
-            text = F.when(text == F.lit(""), F.lit(None).cast("string")).otherwise(text)
+            text = F.trim(_as_column(value).cast("string"))
+            texts[name] = F.when(text == F.lit(""), F.lit(None).cast("string")).otherwise(text)
         else:
-            text = key_text(value)
-        parts.append(F.coalesce(text, F.lit(NULL_PLACEHOLDER)))
-    return F.md5(F.concat_ws(KEY_SEPARATOR, *parts))
+            texts[name] = key_text(value)
+    return hashdiff_from_texts(texts)
 
 
 def surrogate_key(*cols: str | Column) -> Column:

@@ -73,14 +73,18 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], ts: str = "load_date") ->
     return pick_per_key(df, keys, [(ts, True)])
 
 
+def row_bound_holds(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
 
-    The proof reads at most ``max_rows + 1`` rows.  Beyond the bound the frame is
-    returned unchanged and the planner keeps a shuffle join.
+    Beyond the bound the frame is returned unchanged and the planner keeps a
+    shuffle join.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    return F.broadcast(df) if row_bound_holds(df, max_rows) else df
 
 
 def since_high_water(df: DataFrame, col: str, target: DataFrame | None, target_col: str) -> DataFrame:

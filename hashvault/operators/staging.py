@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashvault.functions.hashing import hash_key, hashdiff
+from hashvault.functions.hashing import hash_from_texts, hashdiff, hashdiff_from_texts, key_text
 
 
 @dataclass(frozen=True)
@@ -52,13 +52,44 @@ def derive(df: DataFrame, derived: Mapping[str, str | Column]) -> DataFrame:
     return df.withColumns({name: derived_value(v) for name, v in derived.items()})
 
 
+def spread_for_cpu_work(df: DataFrame) -> DataFrame:
+    """Spread rows over every core before costly per-row work, when they arrive in fewer partitions.
+
+    Hashing dozens of columns is CPU-bound.  Large inputs arrive in many splits
+    and pass through unchanged; a small input read from one file (or produced by
+    broadcast joins over one) would otherwise be hashed by a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def stage(df: DataFrame, spec: StageSpec, include_source: bool = True) -> DataFrame:
-    """Source columns, then derived ones, then hash keys and hashdiffs."""
+    """Source columns, then derived ones, then hash keys and hashdiffs.
+
+    Every column that feeds a hash is normalised to text once, in its own
+    projection, and all hashes are built from those texts; a column used by
+    several keys is not converted again for each.
+    """
     source_cols = list(df.columns) if include_source else []
-    out = derive(df, spec.derived)
-    hashed: dict[str, Column] = {name: hash_key(*parts) for name, parts in spec.hash_keys.items()}
+    out = derive(spread_for_cpu_work(df), spec.derived)
+    fed = []
+    for parts in spec.hash_keys.values():
+        fed += [p for p in parts if p not in fed]
+    for hd in spec.hashdiffs.values():
+        fed += [c for c in hd.columns.values() if c not in fed]
+    types = {f.name: f.dataType for f in out.schema.fields}
+    text_of = {c: f"_text_{i}" for i, c in enumerate(fed)}
+    out = out.withColumns({text_of[c]: key_text(c, types.get(c)) for c in fed})
+    hashed: dict[str, Column] = {
+        name: hash_from_texts([F.col(text_of[p]) for p in parts]) for name, parts in spec.hash_keys.items()
+    }
     for name, hd in spec.hashdiffs.items():
-        hashed[name] = hashdiff(hd.columns, case_sensitive=hd.case_sensitive)
+        if hd.case_sensitive:
+            hashed[name] = hashdiff(hd.columns, case_sensitive=True)
+        else:
+            hashed[name] = hashdiff_from_texts({n: F.col(text_of[c]) for n, c in hd.columns.items()})
     out = out.withColumns(hashed) if hashed else out
     derived_names = [n for n in spec.derived if n not in source_cols]
     keep = source_cols + derived_names + list(hashed)

@@ -20,6 +20,10 @@ from hashvault.functions.hashing import GHOST_KEY
 
 # Pointer load timestamp of a PIT row whose key has no version yet.
 GHOST_LDTS = dt.datetime(1900, 1, 1, 0, 0, 0)
+# PIT rows are generated from chunks of at most this many spine days ...
+PIT_CHUNK_DAYS = 128
+# ... spread round-robin over this many partitions per core.
+PIT_SPREAD = 2
 
 
 def _to_date(d: dt.date | str) -> dt.date:
@@ -123,9 +127,23 @@ def _pit_one(keys: DataFrame, pk: str, spine: DateSpine, versions: DataFrame, na
     segments = F.when(~has_version, F.array(ghost_seg)).when(
         F.col("_first"), F.array(ghost_seg, version_seg)
     ).otherwise(F.array(version_seg))
-    exploded = joined.select(pk, F.explode(segments).alias("s")).select(
-        pk, F.col("s.g").alias("_ghost"), F.col("s.l").alias("_l"),
-        F.explode(_range_positions(F.col("s.f"), F.col("s.t"))).alias("_idx"),
+    # Each segment covers up to the whole spine; cut it into chunks of at most
+    # PIT_CHUNK_DAYS positions and spread the chunks over the cluster before the
+    # rows are generated, so output partitions follow output size, not input size.
+    seg = joined.select(pk, F.explode(segments).alias("s"))
+    chunks = seg.select(
+        pk, F.col("s.g").alias("_ghost"), F.col("s.l").alias("_l"), F.col("s.f").alias("_f"),
+        F.col("s.t").alias("_t"),
+        F.explode(_range_positions(F.lit(0), F.ceil((F.col("s.t") - F.col("s.f")) / F.lit(PIT_CHUNK_DAYS))
+                                   .cast("int"))).alias("_c"),
+    ).select(
+        pk, "_ghost", "_l",
+        (F.col("_f") + F.col("_c") * PIT_CHUNK_DAYS).alias("_cf"),
+        F.least(F.col("_t"), F.col("_f") + (F.col("_c") + 1) * PIT_CHUNK_DAYS).alias("_ct"),
+    )
+    spread = chunks.repartition(keys.sparkSession.sparkContext.defaultParallelism * PIT_SPREAD)
+    exploded = spread.select(
+        pk, "_ghost", "_l", F.explode(_range_positions(F.col("_cf"), F.col("_ct"))).alias("_idx"),
     )
     return exploded.select(
         pk,

@@ -45,9 +45,13 @@ SAMPLE_SEED = "42"
 BATCH_CAP = 100
 AMEND_EVERY = 97
 
-FACT_MODELS = ("hub_customer", "hub_order", "link_customer_order", CUSTOMER_SAT, "sat_order_order_details",
-               "as_of_date", "pit_customer", "dim_customer", "fct_orders")
-DIM_MODELS = ("hub_customer", CUSTOMER_SAT, "as_of_date", "pit_customer", "dim_customer")
+# The dimension is condensed from satellite versions placed on the spine, so jobs that
+# need only the dimension or the fact do not store the keys-by-days PIT.
+DIM_MODELS = (CUSTOMER_SAT, "as_of_date", "dim_customer")
+FACT_MODELS = ("hub_order", "link_customer_order", "sat_order_order_details", *DIM_MODELS, "fct_orders")
+PIT_MODELS = ("hub_customer", CUSTOMER_SAT, "as_of_date", "pit_customer")
+# The flagship writes every layer on its way: raw vault, PIT, dimension and fact.
+FLAGSHIP_MODELS = (*FACT_MODELS, "hub_customer", "pit_customer")
 
 
 # -- plumbing -------------------------------------------------------------------
@@ -256,7 +260,7 @@ def t_link_transactions(spark, folder):
 
 def pit_customer(spark, folder):
     """Customer PIT over the daily spine."""
-    wh = _built(spark, folder, ("hub_customer", CUSTOMER_SAT, "as_of_date", "pit_customer"), "pit_customer")
+    wh = _built(spark, folder, PIT_MODELS, "pit_customer")
     return wh.read("pit_customer")
 
 
@@ -283,13 +287,13 @@ def segment_revenue(fct: DataFrame, dim: DataFrame) -> DataFrame:
 
 def flagship_segment_revenue(spark, folder):
     """Order count and revenue by each customer's current market segment, through vault and marts."""
-    wh = _built(spark, folder, FACT_MODELS, "flagship")
+    wh = _built(spark, folder, FLAGSHIP_MODELS, "flagship")
     return segment_revenue(wh.read("fct_orders"), wh.read("dim_customer"))
 
 
 def customer_attributes_asof(spark, folder):
     """Customer attributes resolved from PIT pointers; ghost days drop out."""
-    wh = _built(spark, folder, ("hub_customer", CUSTOMER_SAT, "as_of_date", "pit_customer"), "asof_attrs")
+    wh = _built(spark, folder, PIT_MODELS, "asof_attrs")
     cols = ["customer_hashdiff", *CUSTOMER_ATTRS]
     return resolve(wh.read("pit_customer"), wh.read(CUSTOMER_SAT), "customer_pk",
                    f"{CUSTOMER_SAT}_ldts", cols)
@@ -353,8 +357,7 @@ def t_link_transactions_incremental(spark, folder):
 
 def pit_customer_incremental(spark, folder):
     """The stored PIT after an incremental run."""
-    models = ("hub_customer", CUSTOMER_SAT, "as_of_date", "pit_customer")
-    return _incremental(spark, folder, models, "pit_inc").read("pit_customer")
+    return _incremental(spark, folder, PIT_MODELS, "pit_inc").read("pit_customer")
 
 
 def dim_customer_incremental(spark, folder):
@@ -458,13 +461,12 @@ def dq_hub_has_satellite(spark, folder):
 
 def dq_pit_covers_hub(spark, folder):
     """Customer hub keys missing from the PIT."""
-    models = ("hub_customer", CUSTOMER_SAT, "as_of_date", "pit_customer")
-    return checks.pit_covers_hub(_built(spark, folder, models, "dq_pit_hub"))
+    return checks.pit_covers_hub(_built(spark, folder, PIT_MODELS, "dq_pit_hub"))
 
 
 def dq_dim_covers_pit(spark, folder):
     """Customers with a real version in the PIT but no dimension row."""
-    return checks.dim_covers_pit(_built(spark, folder, DIM_MODELS, "dq_dim_pit"))
+    return checks.dim_covers_pit(_built(spark, folder, (*PIT_MODELS, "dim_customer"), "dq_dim_pit"))
 
 
 def dq_link_hub_integrity(spark, folder):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashvault.functions.hashing import hash_bucket
-from hashvault.operators.common import bounded_broadcast, pick_per_key
+from hashvault.operators.common import pick_per_key, row_bound_holds
 from hashvault.operators.staging import HashDiff, StageSpec, stage
 from hashvault.sources.landing import Landing
 
@@ -45,21 +45,34 @@ RAW_INVENTORY_COLUMNS = [
 
 
 def _geography(landing: Landing, prefix: str) -> DataFrame:
-    """Every nation row with its region's columns, keyed by nation code."""
+    """Every nation row with its region's columns, keyed by nation code.
+
+    Nations and regions are fixed reference lists, so the joined list is
+    broadcast once its size has been proven (the proof runs once per landing
+    folder and is remembered).
+    """
     nation = landing["src_nation"].select(
         F.col("n_nationkey").alias("_nk"),
-        F.col("n_name").alias(f"{prefix}_nation_name"),
-        F.col("n_regionkey").alias(f"{prefix}_region_key"),
-        F.col("n_comment").alias(f"{prefix}_nation_comment"),
+        F.col("n_name").alias("_nation_name"),
+        F.col("n_regionkey").alias("_region_key"),
+        F.col("n_comment").alias("_nation_comment"),
     )
     region = landing["src_region"].select(
-        F.col("r_regionkey").alias(f"{prefix}_region_key"),
-        F.col("r_name").alias(f"{prefix}_region_name"),
-        F.col("r_comment").alias(f"{prefix}_region_comment"),
+        F.col("r_regionkey").alias("_region_key"),
+        F.col("r_name").alias("_region_name"),
+        F.col("r_comment").alias("_region_comment"),
+    )
+    geo = nation.join(region, "_region_key", "left")
+    small = landing.remember("geography_is_small", lambda: row_bound_holds(geo, REFERENCE_BROADCAST_ROWS))
+    geo = F.broadcast(geo) if small else geo
+    return geo.select(
+        "_nk",
+        F.col("_nation_name").alias(f"{prefix}_nation_name"),
+        F.col("_region_key").alias(f"{prefix}_region_key"),
+        F.col("_nation_comment").alias(f"{prefix}_nation_comment"),
+        F.col("_region_name").alias(f"{prefix}_region_name"),
+        F.col("_region_comment").alias(f"{prefix}_region_comment"),
     )
-    region = bounded_broadcast(region, REFERENCE_BROADCAST_ROWS)
-    geo = nation.join(region, f"{prefix}_region_key", "left")
-    return bounded_broadcast(geo, REFERENCE_BROADCAST_ROWS)
 
 
 def same_load_customers(landing: Landing) -> DataFrame:
@@ -121,8 +134,10 @@ def raw_orders(landing: Landing) -> DataFrame:
         F.col("l_shipmode").alias("shipmode"),
         F.col("l_comment").alias("line_comment"),
     )
+    # The line table is the largest input and grows with the data: a shuffle join on
+    # (order key, load date) keeps it partitioned, whatever its compressed file size.
     joined = with_customer.join(
-        lines,
+        lines.hint("merge"),
         (F.col("_okey") == F.col("_lkey")) & (F.col("load_date") == F.col("_lload")),
         "left",
     )
@@ -160,7 +175,8 @@ def raw_inventory(landing: Landing, orders: DataFrame | None = None, distinct_or
         F.col("s_acctbal").alias("supplier_acctbal"),
         F.col("s_comment").alias("supplier_comment"),
     )
-    supplier = bounded_broadcast(supplier, SUPPLIER_BROADCAST_ROWS)
+    if landing.remember("supplier_is_small", lambda: row_bound_holds(supplier, SUPPLIER_BROADCAST_ROWS)):
+        supplier = F.broadcast(supplier)
     part = landing["src_part"].select(
         F.col("p_partkey").alias("_pk"),
         F.col("p_name").alias("part_name"),

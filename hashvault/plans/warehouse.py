@@ -56,10 +56,15 @@ CUSTOMER_SAT = "sat_order_customer_details"
 
 
 class _Stages:
-    """Lazily built stages; the orders and inventory stages are persisted once built."""
+    """Lazily built stages; with ``persist`` the orders and inventory stages are kept once built.
 
-    def __init__(self, landing: Landing):
+    Persisting pays off only when several models read a stage; a single model
+    reads it lazily, so Catalyst prunes the hash columns that model does not use.
+    """
+
+    def __init__(self, landing: Landing, persist: bool = True):
         self.landing = landing
+        self.persist = persist
         self._frames: dict[str, DataFrame] = {}
         self._lock = threading.Lock()
 
@@ -67,11 +72,10 @@ class _Stages:
         with self._lock:
             if name not in self._frames:
                 if name == "orders":
-                    df = stage(raw_orders(self.landing), ORDERS_STAGE).persist(StorageLevel.MEMORY_AND_DISK)
+                    df = self._keep(stage(raw_orders(self.landing), ORDERS_STAGE))
                 elif name == "inventory":
                     orders = self._frames.get("orders")
-                    df = v_stg_inventory(self.landing, orders, distinct_orders=True).persist(
-                        StorageLevel.MEMORY_AND_DISK)
+                    df = self._keep(v_stg_inventory(self.landing, orders, distinct_orders=True))
                 elif name == "transactions":
                     df = v_stg_transactions(self.landing)
                 else:
@@ -79,9 +83,19 @@ class _Stages:
                 self._frames[name] = df
             return self._frames[name]
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        if not self.persist:
+            return df
+        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+        # Fill the cache once here, so the models loaded in parallel read it instead of
+        # each computing the stage again.
+        kept.count()
+        return kept
+
     def release(self) -> None:
-        for df in self._frames.values():
-            df.unpersist()
+        if self.persist:
+            for df in self._frames.values():
+                df.unpersist()
         self._frames = {}
 
 
@@ -113,10 +127,10 @@ class Warehouse:
     def updated_at(self) -> Column:
         return F.lit(self.run_time).cast("timestamp")
 
-    def stages(self) -> _Stages:
-        """The three stages over all landing rows, each built (and persisted) on first use in this run."""
+    def stages(self, persist: bool = True) -> _Stages:
+        """The three stages over all landing rows, each built on first use in this run."""
         if self._stages is None:
-            self._stages = _Stages(self.landing)
+            self._stages = _Stages(self.landing, persist)
         return self._stages
 
     def release(self) -> None:
@@ -232,7 +246,7 @@ class Warehouse:
         try:
             todo = [n for n in RAW_VAULT_MODELS if n in wanted and not self._done(build, n)]
             if todo:
-                st = self.stages()
+                st = self.stages(persist=_shares_stage(todo))
 
                 def load(name: str) -> None:
                     self._replace(name, build_model(name, st))
@@ -268,7 +282,7 @@ class Warehouse:
         """
         wanted = set(ALL_MODELS if models is None else models)
         try:
-            st = self.stages()
+            st = self.stages(persist=_shares_stage([n for n in RAW_VAULT_MODELS if n in wanted]))
             before = self.read(CUSTOMER_SAT)
 
             def load(name: str) -> None:
@@ -334,6 +348,19 @@ class Warehouse:
             self.landing = full_landing
 
 
+def _shares_stage(models: list[str]) -> bool:
+    """Whether two or more of the models read the same stage (which is then worth keeping)."""
+    from hashvault.plans.models import model_stages
+
+    seen: set[str] = set()
+    for m in models:
+        for st in model_stages(m):
+            if st in seen:
+                return True
+            seen.add(st)
+    return False
+
+
 def _first_spine_day_after(spine: DateSpine, day: dt.date) -> dt.date | None:
     if spine.size == 0:
         return None

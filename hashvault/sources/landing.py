@@ -94,6 +94,7 @@ class Landing:
         self.folder = folder.rstrip("/") if folder else folder
         self.check = check
         self._frames: dict[str, DataFrame] = dict(frames or {})
+        self._facts: dict[str, object] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -103,6 +104,12 @@ class Landing:
             self._frames[name] = read_landing(self.spark, self.path(name), name, self.check)
         return self._frames[name]
 
+    def remember(self, fact: str, compute):
+        """A fact about these landing tables (such as a proven size bound), computed once."""
+        if fact not in self._facts:
+            self._facts[fact] = compute()
+        return self._facts[fact]
+
     def with_frames(self, frames: Mapping[str, DataFrame]) -> Landing:
         merged = {n: self[n] for n in LANDING_TABLES if n not in frames}
         merged.update(frames)
