@@ -83,6 +83,13 @@ class _Stages:
                 self._frames[name] = df
             return self._frames[name]
 
+    def prepare(self, names: Iterable[str]) -> None:
+        """Build (and fill) the named stages now, before parallel readers ask for them."""
+        order = ["orders", "inventory", "transactions"]
+        for n in order:
+            if n in set(names):
+                self[n]
+
     def _keep(self, df: DataFrame) -> DataFrame:
         if not self.persist:
             return df
@@ -109,7 +116,7 @@ class Warehouse:
         store: TableStore,
         spine: DateSpine = DEFAULT_SPINE,
         run_time: dt.datetime | None = None,
-        parallelism: int = 4,
+        parallelism: int = 8,
         dim_route: str = "spine",
     ):
         if dim_route not in ("spine", "pit"):
@@ -247,6 +254,7 @@ class Warehouse:
             todo = [n for n in RAW_VAULT_MODELS if n in wanted and not self._done(build, n)]
             if todo:
                 st = self.stages(persist=_shares_stage(todo))
+                st.prepare(_stages_of(todo))
 
                 def load(name: str) -> None:
                     self._replace(name, build_model(name, st))
@@ -256,15 +264,22 @@ class Warehouse:
             self.release()
             if stop_after_raw_vault:
                 return
-            if "as_of_date" in wanted and not self._done(build, "as_of_date"):
-                self._replace("as_of_date", self.spine_df())
-                self._mark(build, "as_of_date")
-            if "pit_customer" in wanted and not self._done(build, "pit_customer"):
-                self._replace("pit_customer", self.pit_rows(self.read("hub_customer"), self.read(CUSTOMER_SAT)))
-                self._mark(build, "pit_customer")
-            if "dim_customer" in wanted and not self._done(build, "dim_customer"):
-                self._replace("dim_customer", self.dim_full(self.read(CUSTOMER_SAT), self.read("pit_customer")))
-                self._mark(build, "dim_customer")
+
+            def business(name: str) -> None:
+                if name == "as_of_date":
+                    rows = self.spine_df()
+                elif name == "pit_customer":
+                    rows = self.pit_rows(self.read("hub_customer"), self.read(CUSTOMER_SAT))
+                else:
+                    rows = self.dim_full(self.read(CUSTOMER_SAT), self.read("pit_customer"))
+                self._replace(name, rows)
+                self._mark(build, name)
+
+            # The dimension reads the PIT only on the PIT route; otherwise the three are independent.
+            first = ["as_of_date", "pit_customer"] + (["dim_customer"] if self.dim_route == "spine" else [])
+            self._parallel([n for n in first if n in wanted and not self._done(build, n)], business)
+            if self.dim_route == "pit" and "dim_customer" in wanted and not self._done(build, "dim_customer"):
+                business("dim_customer")
             if "fct_orders" in wanted and not self._done(build, "fct_orders"):
                 rows = self.fact_rows(self.read("sat_order_order_details"), self.read("link_customer_order"),
                                       self.read("dim_customer"))
@@ -282,7 +297,9 @@ class Warehouse:
         """
         wanted = set(ALL_MODELS if models is None else models)
         try:
-            st = self.stages(persist=_shares_stage([n for n in RAW_VAULT_MODELS if n in wanted]))
+            raw = [n for n in RAW_VAULT_MODELS if n in wanted]
+            st = self.stages(persist=_shares_stage(raw))
+            st.prepare(_stages_of(raw))
             before = self.read(CUSTOMER_SAT)
 
             def load(name: str) -> None:
@@ -361,6 +378,12 @@ def _shares_stage(models: list[str]) -> bool:
     return False
 
 
+def _stages_of(models: Iterable[str]) -> set[str]:
+    from hashvault.plans.models import model_stages
+
+    return {st for m in models for st in model_stages(m)}
+
+
 def _first_spine_day_after(spine: DateSpine, day: dt.date) -> dt.date | None:
     if spine.size == 0:
         return None
