@@ -299,6 +299,15 @@ def customer_attributes_asof(spark, folder):
                    f"{CUSTOMER_SAT}_ldts", cols)
 
 
+def dim_customer_from_pit(spark, folder):
+    """The customer dimension condensed from resolved PIT rows: the textbook route, to cross-check."""
+    wh = _built(spark, folder, PIT_MODELS, "dim_from_pit")
+    cols = ["customer_hashdiff", *CUSTOMER_ATTRS]
+    snaps = resolve(wh.read("pit_customer"), wh.read(CUSTOMER_SAT), "customer_pk", f"{CUSTOMER_SAT}_ldts", cols)
+    return scd2(snaps, "customer_pk", "as_of_date", "customer_hashdiff", list(CUSTOMER_ATTRS),
+                updated_at=wh.updated_at())
+
+
 def dim_customer_without_pit(spark, folder):
     """The customer dimension built from satellite versions placed on the spine, with no PIT."""
     wh = _built(spark, folder, (CUSTOMER_SAT,), "dim_no_pit")
@@ -496,6 +505,12 @@ def dq_single_current(spark, folder):
     return checks.single_current(_built(spark, folder, DIM_MODELS, "dq_single_current"))
 
 
+def dq_no_current_version(spark, folder):
+    """Customers whose dimension rows include no current version."""
+    dim = _built(spark, folder, DIM_MODELS, "dq_no_current").read("dim_customer")
+    return dq.single_current(dim, "customer_pk", report_zero=True).filter(F.col("current_count") == 0)
+
+
 def dq_no_validity_gaps(spark, folder):
     """Dimension versions whose end is not the next version's start."""
     return checks.no_validity_gaps(_built(spark, folder, DIM_MODELS, "dq_gaps"))

@@ -344,23 +344,29 @@ class Warehouse:
         else:
             self.store.merge("fct_orders", rows, "order_sk")
 
-    def load_in_sequence(self, dates: Iterable[dt.date]) -> None:
+    def load_in_sequence(self, dates: Iterable[dt.date], models: Iterable[str] | None = None) -> None:
         """One incremental run per load date in order, resuming after the last finished day.
 
-        The landing rows of each step are those up to its date; the last
-        finished date is recorded after each step.
+        The landing rows of each step are those up to its date (the first step
+        is a full build); the last finished date is recorded after each step, so
+        a stopped sequence resumes at the next unfinished day.
         """
         done = self.store.read_marker("sequence-last-day")
         last = dt.date.fromisoformat(done) if done else None
         full_landing = self.landing
+        chosen = None if models is None else list(models)
         try:
             for d in sorted(dates):
                 if last is not None and d <= last:
                     continue
                 self.landing = full_landing.up_to(d)
                 self._stages = None
-                self.incremental_run()
+                if last is None:
+                    self.full_refresh(models=chosen)
+                else:
+                    self.incremental_run(models=chosen)
                 self.store.write_marker("sequence-last-day", d.isoformat())
+                last = d
         finally:
             self.landing = full_landing
 

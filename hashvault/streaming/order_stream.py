@@ -75,7 +75,8 @@ def _staged_orders(spark: SparkSession, folder: str, pairs: DataFrame, dates: li
     )
 
 
-def _apply_difference(store: TableStore, name: str, recomputed: DataFrame, touched: DataFrame, key: str) -> None:
+def _apply_difference(store: TableStore, name: str, recomputed: DataFrame, touched: DataFrame,
+                      key: str | list[str]) -> None:
     """Make the stored rows of the touched keys equal ``recomputed``: append if only rows appear."""
     stored = store.read(name)
     if stored is None:
@@ -112,12 +113,7 @@ def apply_deliveries(spark: SparkSession, folder: str, store: TableStore, pairs:
 def _apply_batch(store: TableStore, staged: DataFrame) -> None:
     cand = satellite_candidates(staged, "order_pk", "order_hashdiff", ORDER_PAYLOAD)
     touched_cand = cand.select("order_pk", "load_date").distinct()
-    stored_cand = store.read(CANDIDATES)
-    if stored_cand is None:
-        store.append(CANDIDATES, cand)
-    else:
-        store.overwrite(CANDIDATES, stored_cand.join(touched_cand, ["order_pk", "load_date"], "left_anti")
-                        .unionByName(cand))
+    _apply_difference(store, CANDIDATES, cand, touched_cand, ["order_pk", "load_date"])
     touched_orders = staged.select("order_pk").distinct()
     all_cand = store.read(CANDIDATES).join(touched_orders, "order_pk", "left_semi")
     sat = satellite(all_cand, "order_pk", "order_hashdiff", ORDER_PAYLOAD)
