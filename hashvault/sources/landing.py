@@ -145,8 +145,10 @@ def land_source_files(spark: SparkSession, folder: str, store, tables: Sequence[
         first = LANDING_SCHEMAS[name].fields[0].name
         bad = F.col(first).isNull() | F.col("load_date").isNull()
         flagged = df.withColumn("_rejected", bad)
-        store.overwrite(f"landed_{name}", flagged.filter(~F.col("_rejected")).drop("_rejected"),
-                        partition_by=["load_date"])
+        # Range-partition on (load date, key) so each task writes a few neighbouring days (files grow
+        # with days plus tasks, not days times tasks) while one very large day still spans tasks.
+        accepted = flagged.filter(~F.col("_rejected")).drop("_rejected").repartitionByRange("load_date", first)
+        store.overwrite(f"landed_{name}", accepted, partition_by=["load_date"])
         rejects.append(
             flagged.filter(F.col("_rejected")).select(
                 F.lit(name).alias("table_name"), F.col("load_date"),
