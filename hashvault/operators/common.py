@@ -57,15 +57,26 @@ def pick_per_key(
     """One row per key: the first in ``order`` (NULLs last), ties broken by every other column.
 
     Columns not named in ``keys`` or ``order`` are appended to the ordering in
-    schema order, so even exact repeats resolve deterministically.
+    schema order, so even exact repeats resolve deterministically.  A column
+    ordered ascending is read back from the ordering struct, so each value is
+    carried through the shuffle once.
     """
     named = set(keys) | {o if isinstance(o, str) else o[0] for o in order}
     full_order = list(order) + [c for c in df.columns if c not in named]
     others = [c for c in df.columns if c not in keys]
-    best = F.min(F.struct(order_struct(df, full_order).alias("o"), F.struct(*others).alias("r")))
-    return df.groupBy(*keys).agg(best.alias("_best")).select(
-        *keys, *[F.col(f"_best.r.{c}").alias(c) for c in others]
-    ).select(*df.columns)
+    ascending_at = {}
+    for i, item in enumerate(full_order):
+        name, descending = (item, False) if isinstance(item, str) else item
+        if not descending and name not in ascending_at:
+            ascending_at[name] = i
+    carried = [c for c in others if c not in ascending_at]
+    payload = [order_struct(df, full_order).alias("o")]
+    if carried:
+        payload.append(F.struct(*carried).alias("r"))
+    best = F.min(F.struct(*payload))
+    out = [F.col(f"_best.o.v{ascending_at[c]}").alias(c) if c in ascending_at else F.col(f"_best.r.{c}").alias(c)
+           for c in others]
+    return df.groupBy(*keys).agg(best.alias("_best")).select(*keys, *out).select(*df.columns)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], ts: str = "load_date") -> DataFrame:
