@@ -67,15 +67,18 @@ class _Stages:
         self.persist = persist
         self._frames: dict[str, DataFrame] = {}
         self._lock = threading.Lock()
+        self._locks: dict[str, threading.Lock] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        # One lock per stage: readers of a stage that is ready never wait for another being built.
         with self._lock:
+            lock = self._locks.setdefault(name, threading.Lock())
+        with lock:
             if name not in self._frames:
                 if name == "orders":
                     df = self._keep(stage(raw_orders(self.landing), ORDERS_STAGE))
                 elif name == "inventory":
-                    orders = self._frames.get("orders")
-                    df = self._keep(v_stg_inventory(self.landing, orders, distinct_orders=True))
+                    df = self._keep(v_stg_inventory(self.landing, self["orders"], distinct_orders=True))
                 elif name == "transactions":
                     df = v_stg_transactions(self.landing)
                 else:
@@ -84,11 +87,9 @@ class _Stages:
             return self._frames[name]
 
     def prepare(self, names: Iterable[str]) -> None:
-        """Build (and fill) the named stages now, before parallel readers ask for them."""
-        order = ["orders", "inventory", "transactions"]
-        for n in order:
-            if n in set(names):
-                self[n]
+        """Build (and fill) the orders stage now if named; other stages fill on first use."""
+        if "orders" in set(names):
+            self["orders"]
 
     def _keep(self, df: DataFrame) -> DataFrame:
         if not self.persist:
