@@ -169,3 +169,21 @@ def model_stages(name: str) -> tuple[str, ...]:
     else:
         return ()
     return tuple(sorted(set(used) | ({"orders"} if "inventory" in used else set())))
+
+
+def model_columns(name: str) -> dict[str, set[str]]:
+    """Stage columns each stage must provide for one raw-vault model."""
+    common = {"load_date", "record_source"}
+    if name in HUBS:
+        spec = HUBS[name]
+        return {st: {spec.pk, *spec.nk, *common} for st in spec.stages}
+    if name in LINKS:
+        spec = LINKS[name]
+        return {st: {spec.pk, *spec.fks, *spec.required, *common} for st in spec.stages}
+    if name in SATELLITES:
+        spec = SATELLITES[name]
+        return {spec.stage: {spec.pk, spec.hashdiff, *spec.payload, *spec.required, "effective_from", *common}}
+    if name in T_LINKS:
+        spec = T_LINKS[name]
+        return {spec.stage: {spec.pk, *spec.fks, *spec.payload, "effective_from", *common}}
+    raise KeyError(name)

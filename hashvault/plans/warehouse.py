@@ -62,9 +62,10 @@ class _Stages:
     reads it lazily, so Catalyst prunes the hash columns that model does not use.
     """
 
-    def __init__(self, landing: Landing, persist: bool = True):
+    def __init__(self, landing: Landing, persist: bool = True, columns: dict[str, set[str]] | None = None):
         self.landing = landing
         self.persist = persist
+        self.columns = columns
         self._frames: dict[str, DataFrame] = {}
         self._lock = threading.Lock()
         self._locks: dict[str, threading.Lock] = {}
@@ -76,9 +77,10 @@ class _Stages:
         with lock:
             if name not in self._frames:
                 if name == "orders":
-                    df = self._keep(stage(raw_orders(self.landing), ORDERS_STAGE))
+                    df = self._keep(self._needed("orders", stage(raw_orders(self.landing), ORDERS_STAGE)))
                 elif name == "inventory":
-                    df = self._keep(v_stg_inventory(self.landing, self["orders"], distinct_orders=True))
+                    df = self._keep(self._needed(
+                        "inventory", v_stg_inventory(self.landing, self["orders"], distinct_orders=True)))
                 elif name == "transactions":
                     df = v_stg_transactions(self.landing)
                 else:
@@ -91,6 +93,13 @@ class _Stages:
         if "orders" in set(names):
             self["orders"]
 
+    def _needed(self, name: str, df: DataFrame) -> DataFrame:
+        """Only the columns the models of this run read, so unused hashes are never computed."""
+        if self.columns is None or name not in self.columns:
+            return df
+        wanted = set(self.columns[name])
+        return df.select(*[c for c in df.columns if c in wanted])
+
     def _keep(self, df: DataFrame) -> DataFrame:
         if not self.persist:
             return df
@@ -135,10 +144,13 @@ class Warehouse:
     def updated_at(self) -> Column:
         return F.lit(self.run_time).cast("timestamp")
 
-    def stages(self, persist: bool = True) -> _Stages:
-        """The three stages over all landing rows, each built on first use in this run."""
+    def stages(self, persist: bool = True, models: Iterable[str] | None = None) -> _Stages:
+        """The three stages over all landing rows, each built on first use in this run.
+
+        With ``models`` each stage keeps only the columns those models read.
+        """
         if self._stages is None:
-            self._stages = _Stages(self.landing, persist)
+            self._stages = _Stages(self.landing, persist, None if models is None else _columns_of(models))
         return self._stages
 
     def release(self) -> None:
@@ -254,7 +266,7 @@ class Warehouse:
         try:
             todo = [n for n in RAW_VAULT_MODELS if n in wanted and not self._done(build, n)]
             if todo:
-                st = self.stages(persist=_shares_stage(todo))
+                st = self.stages(persist=_shares_stage(todo), models=todo)
                 st.prepare(_stages_of(todo))
 
                 def load(name: str) -> None:
@@ -299,7 +311,7 @@ class Warehouse:
         wanted = set(ALL_MODELS if models is None else models)
         try:
             raw = [n for n in RAW_VAULT_MODELS if n in wanted]
-            st = self.stages(persist=_shares_stage(raw))
+            st = self.stages(persist=_shares_stage(raw), models=raw)
             st.prepare(_stages_of(raw))
             before = self.read(CUSTOMER_SAT)
 
@@ -385,6 +397,19 @@ def _shares_stage(models: list[str]) -> bool:
     return False
 
 
+def _columns_of(models: Iterable[str]) -> dict[str, set[str]]:
+    """Stage columns read by the models; the inventory stage also reads three orders columns."""
+    from hashvault.plans.models import model_columns
+
+    out: dict[str, set[str]] = {}
+    for m in models:
+        for st, cols in model_columns(m).items():
+            out.setdefault(st, set()).update(cols)
+    if "inventory" in out:
+        out.setdefault("orders", set()).update({"partkey", "supplierkey", "load_date"})
+    return out
+
+
 def _stages_of(models: Iterable[str]) -> set[str]:
     from hashvault.plans.models import model_stages
 
