@@ -82,7 +82,7 @@ def _apply_difference(store: TableStore, name: str, recomputed: DataFrame, touch
     if stored is None:
         store.append(name, recomputed)
         return
-    mine = stored.join(touched, key, "left_semi")
+    mine = stored.join(touched, key, "left_semi").select(*stored.columns)
     recomputed = recomputed.select(*stored.columns).persist()
     try:
         if mine.exceptAll(recomputed).limit(1).count() == 0:
@@ -137,7 +137,7 @@ def _apply_batch(store: TableStore, staged: DataFrame) -> None:
 
 
 def start_order_stream(spark: SparkSession, folder: str, store: TableStore, checkpoint: str,
-                       files_per_trigger: int = 1000, available_now: bool = True) -> StreamingQuery:
+                       files_per_trigger: int = 2000, available_now: bool = True) -> StreamingQuery:
     """Start the stream over the delivery folders; ``available_now`` consumes what is there and stops."""
     orders = (spark.readStream.schema(LANDING_SCHEMAS["src_orders"])
               .option("maxFilesPerTrigger", files_per_trigger).parquet(f"{folder}/src_orders"))
@@ -155,7 +155,7 @@ def start_order_stream(spark: SparkSession, folder: str, store: TableStore, chec
 
 
 def run_order_stream(spark: SparkSession, folder: str, store: TableStore, checkpoint: str,
-                     files_per_trigger: int = 1000) -> DataFrame:
+                     files_per_trigger: int = 2000) -> DataFrame:
     """Consume every delivery now present, then return the stored order satellite."""
     query = start_order_stream(spark, folder, store, checkpoint, files_per_trigger, available_now=True)
     query.awaitTermination()
