@@ -215,6 +215,12 @@ class TableStore:
         return self.fs.read_text(f"{self.root}/_markers/{name}")
 
 
+def view(df: DataFrame, name: str) -> DataFrame:
+    """Expose a model without storing it: a session view that SQL can query by name."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def validate_merge_source(source: DataFrame, key: Sequence[str] | str) -> None:
     """Refuse a merge source with a NULL or repeated key, before anything is written."""
     keys = [key] if isinstance(key, str) else list(key)
