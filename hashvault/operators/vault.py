@@ -25,7 +25,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hashvault.operators.common import order_struct, pick_per_key, union_all
+from hashvault.operators.common import pick_per_key, union_all
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,9 @@ def _first_sighting(
         for r in required:
             cond = cond & F.col(r).isNotNull()
         parts.append(frame.filter(cond))
-    rows = union_all(parts)
+    # Exact repeats (an order staged once per line) cannot change a minimum; dropping them is a
+    # hash aggregate combined map-side, and leaves the sort-based pick far fewer rows.
+    rows = union_all(parts).distinct()
     order = [ldts, "_rank", *tie_break]
     return pick_per_key(rows, [pk], order).select(*out_cols)
 
@@ -150,7 +152,7 @@ def satellite_candidates(
 ) -> DataFrame:
     """One row per (key, load date): the lowest (hashdiff, effective date, payload), NULLs last."""
     out_cols = [pk, hashdiff, *payload, eff, ldts, record_source]
-    rows = df.select(*out_cols).filter(F.col(pk).isNotNull())
+    rows = df.select(*out_cols).filter(F.col(pk).isNotNull()).distinct()
     return pick_per_key(rows, [pk, ldts], [hashdiff, eff, *payload]).select(*out_cols)
 
 
@@ -190,8 +192,3 @@ def satellite(
         .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col(hashdiff)))
         .select(*out_cols)
     )
-
-
-def sorted_tie_order(df: DataFrame, cols: Sequence[str]):
-    """Ordering struct exposed for callers that need the same NULLs-last order."""
-    return order_struct(df, cols)
