@@ -1 +1 @@
-"""functions"""
+"""Column expressions: hash keys, hashdiffs, surrogate keys."""

@@ -355,7 +355,8 @@ class Warehouse:
         if fct is None:
             self.store.append("fct_orders", rows)
         else:
-            self.store.merge("fct_orders", rows, "order_sk")
+            # One order may link to several customers, so the fact is replaced per order key.
+            self.store.merge("fct_orders", rows, "order_sk", unique_source=False)
 
     def load_in_sequence(self, dates: Iterable[dt.date], models: Iterable[str] | None = None) -> None:
         """One incremental run per load date in order, resuming after the last finished day.

@@ -1 +1 @@
-"""sources"""
+"""Landing tables in and stored tables out."""

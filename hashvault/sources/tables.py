@@ -192,13 +192,14 @@ class TableStore:
         return self.read(name)
 
     def merge(self, name: str, source: DataFrame, key: Sequence[str] | str,
-              update_columns: Sequence[str] | None = None) -> DataFrame:
+              update_columns: Sequence[str] | None = None, unique_source: bool = True) -> DataFrame:
         """Upsert ``source`` on ``key``; see :func:`merge_frames`."""
         target = self.read(name)
         if target is None:
-            validate_merge_source(source, key)
+            if unique_source:
+                validate_merge_source(source, key)
             return self.overwrite(name, source)
-        return self.overwrite(name, merge_frames(target, source, key, update_columns))
+        return self.overwrite(name, merge_frames(target, source, key, update_columns, unique_source))
 
     def delete_where(self, name: str, cond: Column) -> DataFrame:
         """Drop the rows where ``cond`` is true; rows where it is NULL stay."""
@@ -235,15 +236,21 @@ def validate_merge_source(source: DataFrame, key: Sequence[str] | str) -> None:
 
 
 def merge_frames(target: DataFrame, source: DataFrame, key: Sequence[str] | str,
-                 update_columns: Sequence[str] | None = None) -> DataFrame:
+                 update_columns: Sequence[str] | None = None, unique_source: bool = True) -> DataFrame:
     """The table after an upsert.
 
     Without ``update_columns`` a matched target row is replaced whole and new
     keys are inserted.  With them, a matched row takes only those columns from
-    the source (a NULL in the source included) and keeps the rest.
+    the source (a NULL in the source included) and keeps the rest.  A source
+    must be unique and non-NULL on the key unless ``unique_source=False``, which
+    replaces every stored row of a key by all source rows of that key (whole-row
+    replacement only).
     """
     keys = [key] if isinstance(key, str) else list(key)
-    validate_merge_source(source, keys)
+    if unique_source:
+        validate_merge_source(source, keys)
+    elif update_columns is not None:
+        raise ValueError("a merge of chosen columns needs a source unique on the key")
     if update_columns is None:
         return target.join(source.select(*keys), keys, "left_anti").unionByName(source.select(*target.columns))
     t = target.withColumn("_in_t", F.lit(True))

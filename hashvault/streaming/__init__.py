@@ -1 +1 @@
-"""streaming"""
+"""Streaming loads of the warehouse."""
