@@ -17,8 +17,8 @@ from hashvault.operators.common import pick_per_key, row_bound_holds
 from hashvault.operators.staging import HashDiff, StageSpec, stage
 from hashvault.sources.landing import Landing
 
-# Nations and regions are fixed reference lists; broadcast them only below this proven size.
-REFERENCE_BROADCAST_ROWS = 100_000
+# Nations and regions are fixed lookup lists; broadcast them only below this proven size.
+LOOKUP_BROADCAST_ROWS = 100_000
 # Suppliers are broadcast while their table stays below this many rows, else shuffled.
 SUPPLIER_BROADCAST_ROWS = 1_000_000
 
@@ -47,7 +47,7 @@ RAW_INVENTORY_COLUMNS = [
 def _geography(landing: Landing, prefix: str) -> DataFrame:
     """Every nation row with its region's columns, keyed by nation code.
 
-    Nations and regions are fixed reference lists, so the joined list is
+    Nations and regions are fixed lookup lists, so the joined list is
     broadcast once its size has been proven (the proof runs once per landing
     folder and is remembered).
     """
@@ -63,7 +63,7 @@ def _geography(landing: Landing, prefix: str) -> DataFrame:
         F.col("r_comment").alias("_region_comment"),
     )
     geo = nation.join(region, "_region_key", "left")
-    small = landing.remember("geography_is_small", lambda: row_bound_holds(geo, REFERENCE_BROADCAST_ROWS))
+    small = landing.remember("geography_is_small", lambda: row_bound_holds(geo, LOOKUP_BROADCAST_ROWS))
     geo = F.broadcast(geo) if small else geo
     return geo.select(
         "_nk",
