@@ -13,6 +13,9 @@ up to date:
 * satellite versions are recomputed for the touched orders from their stored
   candidates.
 
+Customer deliveries are not read: the customer key of a link row comes from
+the order row itself, and no customer attribute reaches these three tables.
+
 Each table is changed by difference: rows that appear are appended, and only
 if a stored row must change (deliveries arriving out of load-date order) is a
 new generation written.  Replays and repeated rows therefore add nothing, the
