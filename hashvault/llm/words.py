@@ -98,10 +98,11 @@ def split(texts: pa.Array, table: np.ndarray = PLAIN) -> Words:
     cut[offsets] = True
     ends = inside[:-1] & (~inside[1:] | cut[1:])
     start, end = np.flatnonzero(starts[:-1]), np.flatnonzero(ends) + 1
-    return Words(data, start, end, np.searchsorted(start, offsets), _hash(folded, start, end - start))
+    return Words(data, start, end, np.searchsorted(start, offsets), hash_stretches(folded, start, end - start))
 
 
-def _hash(folded: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+def hash_stretches(folded: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Hash of the bytes of each stretch; eight bytes must follow the last one."""
     eight = np.ndarray((len(folded) - 7,), "<u8", folded, strides=(1,))  # the eight bytes from each position on
     keep = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
     out = mix(length.astype(np.uint64) + MIX)
