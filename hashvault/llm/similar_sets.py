@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashvault.llm import words
@@ -126,12 +126,21 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (node, pivot) whose sets are similar enough, from their whole sets."""
-    one = sets.select(F.col("node"), F.col("n").alias("n1"), F.col("shingles").alias("s1"))
-    other = sets.select(F.col("node").alias("pivot"), F.col("n").alias("n2"), F.col("shingles").alias("s2"))
+    """The pairs (node, pivot) whose sets are similar enough, from their whole sets.
+
+    The smallest hashes of both sets are compared first.  Of the 40 smallest in the union, similar sets share
+    fewer than 11 with a chance below 1e-10, and most other pairs do; so few whole sets travel.
+    """
+    def joined(pairs: DataFrame, shingles: Column) -> DataFrame:
+        one = sets.select("node", F.col("n").alias("n1"), shingles.alias("s1"))
+        other = sets.select(F.col("node").alias("pivot"), F.col("n").alias("n2"), shingles.alias("s2"))
+        return pairs.join(one, "node").join(other, "pivot")
+
     both = F.size(F.array_intersect("s1", "s2"))
-    return (pairs.join(one, "node").join(other, "pivot")
-            .filter(100 * both >= 75 * (F.col("n1") + F.col("n2") - both)).select("node", "pivot"))
+    close = joined(pairs, F.slice("shingles", 1, SKETCH)).filter(
+        both >= F.least(F.lit(11), F.ceil(0.75 * F.greatest("n1", "n2")))).select("node", "pivot")
+    return joined(stored(close, "close-pairs"), F.col("shingles")).filter(
+        100 * both >= 75 * (F.col("n1") + F.col("n2") - both)).select("node", "pivot")
 
 
 def _linked(sets: DataFrame) -> DataFrame:
