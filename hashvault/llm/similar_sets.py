@@ -9,7 +9,7 @@ What keeps the work in proportion to the input:
 
 * Documents with equal sets are one class from the start, however many there are.
 * A class whose smallest shingle hashes (a uniform sample) hardly occur in other classes can't have a
-  partner and gets no signatures.  A pair at the limit slips through with a chance below 1e-15.
+  partner and gets no signatures.  A pair exactly at the limit slips through with a chance below 1e-7.
 * Sets that share a signature are compared with a few pivots of their bucket, not with each other.  Once
   the bucket is one component it is done; otherwise the next round takes more pivots, until every pair of a
   bucket is in one component or has been compared.  No bucket is capped.
@@ -90,7 +90,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for up in (0, 1):
             band = np.floor(np.log(size) / BAND) + up
             largest = np.exp(BAND * (band + 1))
-            parts = np.where(largest < 64, 2.0 ** 40, np.floor(0.15 * largest) + 40).astype(np.uint64)[row]
+            parts = np.where(largest < 64, 2.0 ** 40, np.floor(0.11 * largest) + 40).astype(np.uint64)[row]
             part = words.mix(value ^ words.MIX2) % parts
             order = np.lexsort((part, row))
             r, p = row[order], part[order]
@@ -125,12 +125,13 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (node, pivot) whose sets are similar enough, from their whole sets.
+def _least_shared(n: Column) -> Column:
+    """Of the 40 smallest hashes in the union of two similar sets, fewer are shared with a chance below 1e-10."""
+    return F.least(F.lit(11), F.ceil(0.75 * n))
 
-    The smallest hashes of both sets are compared first.  Of the 40 smallest in the union, similar sets share
-    fewer than 11 with a chance below 1e-10, and most other pairs do; so few whole sets travel.
-    """
+
+def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (node, pivot) whose sets are similar enough; whole sets travel only where the sketches agree."""
     def joined(pairs: DataFrame, shingles: Column) -> DataFrame:
         one = sets.select("node", F.col("n").alias("n1"), shingles.alias("s1"))
         other = sets.select(F.col("node").alias("pivot"), F.col("n").alias("n2"), shingles.alias("s2"))
@@ -138,7 +139,7 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     both = F.size(F.array_intersect("s1", "s2"))
     close = joined(pairs, F.slice("shingles", 1, SKETCH)).filter(
-        both >= F.least(F.lit(11), F.ceil(0.75 * F.greatest("n1", "n2")))).select("node", "pivot")
+        both >= _least_shared(F.greatest("n1", "n2"))).select("node", "pivot")
     return joined(stored(close, "close-pairs"), F.col("shingles")).filter(
         100 * both >= 75 * (F.col("n1") + F.col("n2") - both)).select("node", "pivot")
 
@@ -184,7 +185,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     samples = classes.select("node", "n", F.explode("low").alias("value"))
     common = samples.groupBy("value").agg(F.count("*").alias("c")).filter("c > 1").select("value")
     crowded = samples.join(common, "value").groupBy("node", "n").agg(F.count("*").alias("c")).filter(
-        "c >= least(6, ceil(0.75 * n))").select("node", "n")
+        F.col("c") >= _least_shared(F.col("n"))).select("node", "n")
     chosen = classes.join(crowded, ["node", "n"], "left_semi").select("node", "a")
     sets = stored(docs.join(chosen, F.col("doc_id") == F.col("node")).select("node", "a", "text").mapInArrow(
         _sets, "node long, n long, shingles array<long>"), "sets")
