@@ -87,12 +87,16 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size, node = batch.column("n").to_numpy(), batch.column("node").to_numpy()
         value = batch.column("shingles").flatten().to_numpy().view(np.uint64)
         row = np.repeat(np.arange(len(size)), size)
+        # In a small set every shingle is a part of its own.  Similar sets differ in a quarter of them at most,
+        # so their smallest quarter and one more must meet.
+        few = words.ragged(np.zeros(len(size), np.int64), size) <= size[row] // 4
         for up in (0, 1):
             band = np.floor(np.log(size) / BAND) + up
             largest = np.exp(BAND * (band + 1))
             parts = np.where(largest < 64, 2.0 ** 40, np.floor(0.11 * largest) + 40).astype(np.uint64)[row]
             part = words.mix(value ^ words.MIX2) % parts
-            order = np.lexsort((part, row))
+            used = np.flatnonzero(few | (largest[row] >= 64))
+            order = used[np.lexsort((part[used], row[used]))]
             r, p = row[order], part[order]
             start = np.flatnonzero(np.concatenate([[True], (r[1:] != r[:-1]) | (p[1:] != p[:-1])])[:len(r)])
             content = np.add.reduceat(words.mix(value[order] * words.MIX2), start) if len(r) else value
@@ -125,9 +129,14 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
-def _least_shared(n: Column) -> Column:
-    """Of the 40 smallest hashes in the union of two similar sets, fewer are shared with a chance below 1e-10."""
-    return F.least(F.lit(11), F.ceil(0.75 * n))
+def _alike(shared: Column, n1: Column, n2: Column) -> Column:
+    """Whether sketches with so many common hashes can belong to similar sets.
+
+    Sketches of small sets are whole.  Of the 40 smallest hashes in the union of two similar sets, fewer than
+    11 are shared with a chance below 1e-10.
+    """
+    whole = 100 * shared >= 75 * (n1 + n2 - shared)
+    return F.when(F.greatest(n1, n2) <= SKETCH, whole).otherwise(shared >= 11)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -139,7 +148,7 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     both = F.size(F.array_intersect("s1", "s2"))
     close = joined(pairs, F.slice("shingles", 1, SKETCH)).filter(
-        both >= _least_shared(F.greatest("n1", "n2"))).select("node", "pivot")
+        _alike(both, F.col("n1"), F.col("n2"))).select("node", "pivot")
     return joined(stored(close, "close-pairs"), F.col("shingles")).filter(
         100 * both >= 75 * (F.col("n1") + F.col("n2") - both)).select("node", "pivot")
 
@@ -185,7 +194,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     samples = classes.select("node", "n", F.explode("low").alias("value"))
     common = samples.groupBy("value").agg(F.count("*").alias("c")).filter("c > 1").select("value")
     crowded = samples.join(common, "value").groupBy("node", "n").agg(F.count("*").alias("c")).filter(
-        F.col("c") >= _least_shared(F.col("n"))).select("node", "n")
+        F.col("c") >= F.least(F.lit(11), F.ceil(0.75 * F.col("n")))).select("node", "n")
     chosen = classes.join(crowded, ["node", "n"], "left_semi").select("node", "a")
     sets = stored(docs.join(chosen, F.col("doc_id") == F.col("node")).select("node", "a", "text").mapInArrow(
         _sets, "node long, n long, shingles array<long>"), "sets")
