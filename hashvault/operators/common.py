@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,67 +84,27 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], ts: str = "load_date") ->
     return pick_per_key(df, keys, [(ts, True)])
 
 
-def row_bound_holds(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1`` of them."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
-
-    Beyond the bound the frame is returned unchanged and the planner keeps a
-    shuffle join.
-    """
-    return F.broadcast(df) if row_bound_holds(df, max_rows) else df
-
-
-def since_high_water(df: DataFrame, col: str, target: DataFrame | None, target_col: str) -> DataFrame:
-    """Rows of ``df`` strictly later than the greatest ``target_col`` of ``target``.
-
-    An empty or missing target means a first load: everything passes.
-    """
-    if target is None:
-        return df
-    mark = target.agg(F.max(target_col).alias("_mark")).first()["_mark"]
-    if mark is None:
-        return df
-    return df.filter(F.col(col) > F.lit(mark))
-
-
 def row_positions(df: DataFrame, order_cols: Sequence[str], name: str = "row_pos",
                   partitions: int | None = None) -> DataFrame:
     """Number rows 1..n in ``order_cols`` order without funnelling them through one task.
 
-    Rows are range-partitioned and sorted inside each partition; each row's
-    position is its offset within the partition plus the row count of all
-    earlier partitions (a table with one row per partition).  The order among
-    rows equal on ``order_cols`` is left open.
+    The first order column, a number, is cut into ranges at boundaries that are taken once, so that counting
+    and numbering see the same ranges.  A row's position is its place within its range plus the rows of all
+    earlier ranges.  The order among rows equal on ``order_cols`` is left open; NULLs come first.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = (
-        df.repartitionByRange(n, *order_cols)
-        .sortWithinPartitions(*order_cols)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright(F.col("_mid"), 33))
-        .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
-    )
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: a cumulative sum over a table that never grows with the data.
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(_unbounded_preceding("_part")) - F.col("_n")).alias("_offset"),
-    )
-    return (
-        ranged.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int"))
-        .drop("_mid", "_part", "_local", "_offset")
-    )
-
-
-def _unbounded_preceding(order_col: str):
-    from pyspark.sql import Window
-
-    return Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    key = F.col(order_cols[0])
+    cuts = df.agg(F.percentile_approx(key, [i / n for i in range(1, n)] or [0.5], 10_000)).first()[0] or []
+    part = F.lit(0)
+    for c in sorted(set(cuts)):
+        part = part + F.when(key > F.lit(c), 1).otherwise(0)
+    ranged = df.withColumn("_part", part)
+    sizes = {r["_part"]: r["count"] for r in ranged.groupBy("_part").count().collect()}  # one row for each range
+    offset = F.lit(0).cast("long")
+    for p in sizes:
+        offset = F.when(F.col("_part") == p, F.lit(sum(c for q, c in sizes.items() if q < p))).otherwise(offset)
+    place = F.row_number().over(Window.partitionBy("_part").orderBy(*order_cols))
+    return ranged.withColumn(name, (place + offset).cast("int")).drop("_part")
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

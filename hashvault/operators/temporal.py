@@ -53,6 +53,13 @@ class DateSpine:
     def last(self) -> dt.date | None:
         return None if self.size == 0 else self.start + dt.timedelta(days=(self.size - 1) * self.step_days)
 
+    def after(self, day: dt.date | None) -> DateSpine:
+        """The spine's days later than ``day``; all of them when it is None."""
+        if day is None or day < self.start:
+            return self
+        steps = (day - self.start).days // self.step_days + 1
+        return DateSpine(min(self.end, self.start + dt.timedelta(days=steps * self.step_days)), self.end, self.step_days)
+
     def to_df(self, spark: SparkSession, name: str = "as_of_date") -> DataFrame:
         """The spine as a DataFrame; empty when start is not before end."""
         return spark.range(self.size).select(
@@ -168,7 +175,8 @@ def pit_incremental(
 
     ``changed_keys`` lists keys whose satellites gained versions in this run;
     every other stored key keeps its rows, which stay correct because its
-    versions did not change.  The result equals a full rebuild.
+    versions did not change, and gets the days that the spine has gained since.
+    The result equals a full rebuild.
     """
     if existing is None:
         return pit(hub, pk, spine, satellites, sat_ldts, as_of)
@@ -177,6 +185,11 @@ def pit_incremental(
     touched = new_keys if changed_keys is None else new_keys.unionByName(changed_keys.select(pk)).distinct()
     rebuilt = pit(hub.join(touched, pk, "left_semi"), pk, spine, satellites, sat_ldts, as_of)
     kept = existing.join(touched, pk, "left_anti")
+    last = existing.agg(F.max(as_of)).first()[0]
+    gained = spine.after(last)
+    if last is not None and gained.size:
+        later = pit(hub.join(touched, pk, "left_anti"), pk, gained, satellites, sat_ldts, as_of)
+        kept = kept.unionByName(later)
     return kept.unionByName(rebuilt)
 
 

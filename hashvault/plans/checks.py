@@ -156,7 +156,7 @@ def declared_checks() -> list[tuple]:
         out.append(("relationships", name, (spec.pk,), PARENT_OF_KEY[spec.pk], spec.pk, None))
     for name, spec in T_LINKS.items():
         out.append(("unique", name, (spec.pk,), None, None, None))
-        for c in (spec.pk, *spec.fks, "load_date", "record_source"):
+        for c in (spec.pk, *spec.fks, "effective_from", "load_date", "record_source"):
             out.append(("not_null", name, (c,), None, None, None))
         for fk in spec.fks:
             out.append(("relationships", name, (fk,), HUB_OF_KEY[fk], fk, None))

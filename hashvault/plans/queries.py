@@ -612,9 +612,9 @@ def changed_customers_in_load(spark, folder):
 
 
 def customer_history_by_name(spark, folder):
-    """Every landed version of customers whose name matches the pattern."""
+    """Every landed version of customers whose name matches the pattern, oldest first."""
     c = _landing(spark, folder)["src_customer"]
-    return c.filter(F.col("c_name").like(NAME_PATTERN))
+    return c.filter(F.col("c_name").like(NAME_PATTERN)).orderBy("load_date", "c_custkey")
 
 
 def latest_customer_version(spark, folder):

@@ -13,14 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashvault.functions.hashing import hash_bucket
-from hashvault.operators.common import pick_per_key, row_bound_holds
+from hashvault.operators.common import pick_per_key
 from hashvault.operators.staging import HashDiff, StageSpec, stage
 from hashvault.sources.landing import Landing
 
-# Nations and regions are fixed lookup lists; broadcast them only below this proven size.
-LOOKUP_BROADCAST_ROWS = 100_000
-# Suppliers are broadcast while their table stays below this many rows, else shuffled.
-SUPPLIER_BROADCAST_ROWS = 1_000_000
 
 ORDERS_SOURCE = "TPCH-ORDERS"
 INVENTORY_SOURCE = "TPCH-INVENTORY"
@@ -47,9 +43,7 @@ RAW_INVENTORY_COLUMNS = [
 def _geography(landing: Landing, prefix: str) -> DataFrame:
     """Every nation row with its region's columns, keyed by nation code.
 
-    Nations and regions are fixed lookup lists, so the joined list is
-    broadcast once its size has been proven (the proof runs once per landing
-    folder and is remembered).
+    Nations and regions are small files, which Spark broadcasts by their size.
     """
     nation = landing["src_nation"].select(
         F.col("n_nationkey").alias("_nk"),
@@ -63,8 +57,6 @@ def _geography(landing: Landing, prefix: str) -> DataFrame:
         F.col("r_comment").alias("_region_comment"),
     )
     geo = nation.join(region, "_region_key", "left")
-    small = landing.remember("geography_is_small", lambda: row_bound_holds(geo, LOOKUP_BROADCAST_ROWS))
-    geo = F.broadcast(geo) if small else geo
     return geo.select(
         "_nk",
         F.col("_nation_name").alias(f"{prefix}_nation_name"),
@@ -175,8 +167,6 @@ def raw_inventory(landing: Landing, orders: DataFrame | None = None, distinct_or
         F.col("s_acctbal").alias("supplier_acctbal"),
         F.col("s_comment").alias("supplier_comment"),
     )
-    if landing.remember("supplier_is_small", lambda: row_bound_holds(supplier, SUPPLIER_BROADCAST_ROWS)):
-        supplier = F.broadcast(supplier)
     part = landing["src_part"].select(
         F.col("p_partkey").alias("_pk"),
         F.col("p_name").alias("part_name"),

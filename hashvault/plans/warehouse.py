@@ -315,14 +315,24 @@ class Warehouse:
             st.prepare(_stages_of(raw))
             before = self.read(CUSTOMER_SAT)
 
+            grown = []
+
             def load(name: str) -> None:
                 existing = self.read(name)
-                self.store.append(name, build_model(name, st, existing))
+                rows = build_model(name, st, existing)
+                if existing is None or not rows.isEmpty():
+                    self.store.append(name, rows)
+                    grown.append(name)
 
             self._parallel([n for n in RAW_VAULT_MODELS if n in wanted], load)
             self.release()
-            if "as_of_date" in wanted and not self.store.exists("as_of_date"):
-                self.store.append("as_of_date", self.spine_df())
+            days = self.read("as_of_date")
+            gained = self.spine if days is None else self.spine.after(days.agg(F.max("as_of_date")).first()[0])
+            if "as_of_date" in wanted and (days is None or gained.size):
+                self.store.append("as_of_date", gained.to_df(self.spark))
+                grown.append("as_of_date")
+            if not grown:  # nothing has landed since the last run: stored marts stay as they are
+                wanted = {n for n in wanted if not self.store.exists(n)}
             sat = self.read(CUSTOMER_SAT)
             if "pit_customer" in wanted:
                 changed = None

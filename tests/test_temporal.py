@@ -7,7 +7,7 @@ import datetime as dt
 from hashvault.functions.hashing import GHOST_KEY
 from hashvault.operators.common import row_positions
 from hashvault.operators.marts import scd2, versions_on_spine
-from hashvault.operators.temporal import GHOST_LDTS, DateSpine, asof_join, pit, resolve
+from hashvault.operators.temporal import GHOST_LDTS, DateSpine, asof_join, pit, pit_incremental, resolve
 
 D = dt.date
 
@@ -82,3 +82,22 @@ def test_row_positions_are_contiguous_in_order(spark):
     got = sorted((r.row_pos, r.k) for r in row_positions(df, ["k"], partitions=3).collect())
     assert [p for p, _ in got] == list(range(1, 10))
     assert [k for _, k in got] == sorted([5, 3, 3, 9, 1, 7, 7, 7, 2])
+
+
+def test_row_positions_of_many_rows_survive_a_write(spark, tmp_path):
+    df = spark.range(120_000).selectExpr("CAST(pmod(xxhash64(id), 40000) AS BIGINT) AS k", "repeat('x', 20) AS carried")
+    row_positions(df, ["k"]).write.parquet(str(tmp_path / "numbered"))
+    rows = spark.read.parquet(str(tmp_path / "numbered")).orderBy("row_pos").select("row_pos", "k").collect()
+    assert [r.row_pos for r in rows] == list(range(1, 120_001))
+    assert all(a.k <= b.k for a, b in zip(rows, rows[1:]))
+
+
+def test_incremental_pit_gains_new_days_for_all_keys(spark):
+    day = lambda n: dt.date(1992, 1, n)
+    hub = spark.createDataFrame([("a",), ("b",)], "pk string")
+    sat = spark.createDataFrame([("a", day(1)), ("a", day(3)), ("b", day(5))], "pk string, load_date date")
+    old, new = DateSpine(day(1), day(4)), DateSpine(day(1), day(7))
+    stored = pit(hub, "pk", old, {"s": sat})
+    for changed in (None, hub.filter("pk = 'b'")):
+        got = pit_incremental(stored, hub, "pk", new, {"s": sat}, changed_keys=changed)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, pit(hub, "pk", new, {"s": sat}).collect()))
