@@ -8,7 +8,8 @@ counted by their exact words.
 * A minimiser that occurs once can't be in a repeated window, so only runs with a repeated one travel.
   The places of runs are exchanged first, without text.
 * A minimiser in more than ``hot`` runs (a passage that a large part of the corpus shares) would fill one
-  task.  Its windows are counted one by one under 128-bit digests, added up before they are shuffled.
+  task.  Equal runs are found by digest first, and count as repeated as a whole.  The windows of one run of
+  each kind are then counted under 128-bit digests, added up before they are shuffled.
 
 Defined cases: a null or empty text has no words; a text shorter than the window stays whole; repeated
 rows count as occurrences of each other; rows that share a doc_id share what is found in any of them.
@@ -22,6 +23,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,8 +62,8 @@ def _runs(window: int):
     return run
 
 
-def _pack(window: int, single: bool):
-    """The words of each listed run as one string, or a digest of each of its windows."""
+def _pack(window: int):
+    """The words of each listed run as one string."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for b in batches for part in words.slices(b)):
@@ -72,11 +74,7 @@ def _pack(window: int, single: bool):
                     end = r["first"] + r["n"] + window - 1
                     if end > len(w):  # a run of another text with this doc_id
                         continue
-                    if single:
-                        out += [(doc_id, i, 1, None, hashlib.md5(b" ".join(w[i:i + window])).digest())
-                                for i in range(r["first"], r["first"] + r["n"])]
-                    else:
-                        out.append((doc_id, r["first"], r["n"], r["seed"], b" ".join(w[r["first"]:end])))
+                    out.append((doc_id, r["first"], r["n"], r["seed"], b" ".join(w[r["first"]:end])))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(x, t) for x, t in zip(zip(*out) if out else [[]] * 5,
                                                 [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.binary()])],
@@ -85,6 +83,23 @@ def _pack(window: int, single: bool):
     return run
 
 
+def _digests(window: int):
+    """A digest of each window of packed runs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for b in batches for part in words.slices(b, "packed")):
+            out = []
+            for doc_id, first, packed in zip(*(c.to_pylist() for c in batch.columns)):
+                w = packed.split(b" ")
+                out += [(doc_id, first + i, hashlib.md5(b" ".join(w[i:i + window])).digest())
+                        for i in range(len(w) - window + 1)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x, t) for x, t in zip(zip(*out) if out else [[]] * 3, [pa.int64(), pa.int32(), pa.binary()])],
+                ["doc_id", "first", "digest"])
+
+    return run
+
+
 def _count(window: int):
     """Stretches of windows that occur twice or more in their bucket; rows arrive sorted by seed."""
 
@@ -120,7 +135,7 @@ def _places(found: list[tuple[int, int]]) -> pa.RecordBatch:
 
 
 def repeated_windows(docs: DataFrame, window: int = 35, hot: int = 2000) -> DataFrame:
-    """(doc_id, first): where the windows start whose words occur elsewhere too."""
+    """(doc_id, first, n): stretches of n windows, each of which occurs elsewhere too."""
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     runs = stored(docs.mapInArrow(_runs(window), "seed long, doc_id long, first int, n int"), "runs")
     counts = runs.groupBy("seed").agg(F.count("*").alias("c")).filter("c > 1")
@@ -128,32 +143,39 @@ def repeated_windows(docs: DataFrame, window: int = 35, hot: int = 2000) -> Data
         F.collect_list(F.when(F.col("c") <= hot, F.struct("first", "n", "seed"))).cast(RUN).alias("cold"),
         F.collect_list(F.when(F.col("c") > hot, F.struct("first", "n", "seed"))).cast(RUN).alias("hot")), "shared-runs")
 
-    def packed(which: str, single: bool) -> DataFrame:
+    def packed(which: str) -> DataFrame:
         chosen = shared.filter(F.size(which) > 0).select(F.col("doc_id").alias("d"), F.col(which).alias("runs"))
         return docs.join(chosen, F.expr("doc_id <=> d")).select("doc_id", "text", "runs").mapInArrow(
-            _pack(window, single), "doc_id long, first int, n int, seed long, packed binary")
+            _pack(window), "doc_id long, first int, n int, seed long, packed binary")
 
-    cold = packed("cold", False).repartition("seed").sortWithinPartitions("seed").mapInArrow(
+    cold = packed("cold").repartition("seed").sortWithinPartitions("seed").mapInArrow(
         _count(window), "doc_id long, first int")
-    single = stored(packed("hot", True).select("doc_id", "first", "packed"), "hot-windows")
-    again = single.groupBy("packed").agg(F.count("*").alias("c")).filter("c > 1").select("packed")
-    return cold.union(single.join(again, "packed").select("doc_id", "first"))
+    common = stored(packed("hot").withColumn("digest", F.md5("packed")), "common-runs")
+    kinds = common.groupBy("digest").agg(F.count("*").alias("c"), F.min(F.struct("doc_id", "first", "packed")).alias("one"))
+    equal = common.join(kinds.filter("c > 1").select("digest"), "digest").select("doc_id", "first", "n")
+    single = stored(kinds.select("one.*").mapInArrow(_digests(window), "doc_id long, first int, digest binary"), "windows")
+    again = single.groupBy("digest").agg(F.count("*").alias("c")).filter("c > 1").select("digest")
+    alone = cold.union(single.join(again, "digest").select("doc_id", "first"))
+    return alone.withColumn("n", F.lit(1)).union(equal)
 
 
 def remove_repeats(docs: DataFrame, window: int = 35, hot: int = 2000) -> DataFrame:
     """(doc_id, n_words, n_removed, kept): each text's words outside repeated windows, joined by spaces."""
     found = repeated_windows(docs, window, hot).groupBy(F.col("doc_id").alias("d")).agg(
-        F.collect_list("first").alias("starts"))
+        F.collect_list(F.struct("first", "n")).alias("found"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for b in batches for part in words.slices(b)):
-            out = []
-            for text, starts in zip(batch.column("text").to_pylist(), batch.column("starts").to_pylist()):
+            out, listed = [], batch.column("found")
+            pairs = [listed.flatten().field(c).to_numpy() for c in ("first", "n")]
+            ends = np.cumsum(pc.fill_null(listed.value_lengths(), 0).to_numpy())[:-1]
+            found = zip(*(np.split(x, ends) for x in pairs))
+            for text, (first, many) in zip(batch.column("text").to_pylist(), found):
                 w = (text or "").encode().split()
                 n = len(w)
-                if starts:
-                    first = np.array(starts)
-                    gone = words.covered(n, first[first + window <= n], window)
+                if len(first):
+                    own = first + many + window - 1 <= n
+                    gone = words.covered(n, first[own], many[own] + window - 1)
                     w = [w[i] for i in np.flatnonzero(~gone)]
                 out.append((n, n - len(w), b" ".join(w)))
             columns = [pa.array(x, t) for x, t in zip(zip(*out), [pa.int64(), pa.int64(), pa.binary()])]
@@ -161,7 +183,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, hot: int = 2000) -> DataFr
                                              ["doc_id", "n_words", "n_removed", "kept"])
 
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    return docs.join(found, F.expr("doc_id <=> d"), "left").select("doc_id", "text", "starts").mapInArrow(
+    return docs.join(found, F.expr("doc_id <=> d"), "left").select("doc_id", "text", "found").mapInArrow(
         run, "doc_id long, n_words long, n_removed long, kept string")
 
 
