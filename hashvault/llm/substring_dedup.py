@@ -18,8 +18,10 @@ rows count as occurrences of each other; rows that share a doc_id share what is
 from __future__ import annotations
 
 import hashlib
+from collections import defaultdict
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -101,7 +103,10 @@ def _digests(window: int):
 
 
 def _count(window: int):
-    """Stretches of windows that occur twice or more in their bucket; rows arrive sorted by seed."""
+    """Stretches of windows that occur twice or more in their bucket; rows arrive sorted by seed.
+
+    All windows of runs with equal words are repeated.  Otherwise one run of each kind is cut into its windows.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
@@ -110,28 +115,40 @@ def _count(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
         for _, bucket in groupby(rows(batches), key=lambda r: r[3]):
-            bucket = list(bucket)
-            if len(bucket) > 1:
-                found = []
-                for k, (_, _, n, _, packed) in enumerate(bucket):
-                    ends = np.flatnonzero(np.frombuffer(packed + b" ", np.uint8) == 0x20).tolist()
-                    starts = [0, *(e + 1 for e in ends)]
-                    found += [(packed[starts[i]:ends[i + window - 1]], k, i) for i in range(n)]
-                found.sort()
-                again = {x[1:] for a, b in zip(found, found[1:]) if a[0] == b[0] for x in (a, b)}
-                for k, i in again:
-                    out.append((bucket[k][0], bucket[k][1] + i))
+            kinds = defaultdict(list)  # packed words: the runs that have them
+            for doc_id, first, n, _, packed in bucket:
+                kinds[packed].append((doc_id, first, n))
+            windows = []
+            for packed, places in kinds.items() if len(kinds) > 1 else ():
+                ends = np.flatnonzero(np.frombuffer(packed + b" ", np.uint8) == 0x20).tolist()
+                starts = [0, *(e + 1 for e in ends)]
+                windows += [(packed[starts[i]:ends[i + window - 1]], packed, i) for i in range(places[0][2])]
+            windows.sort(key=itemgetter(0))
+            again = defaultdict(set)
+            for a, b in pairwise(windows):
+                if a[0] == b[0]:
+                    again[a[1]].add(a[2])
+                    again[b[1]].add(b[2])
+            for packed, places in kinds.items():
+                if len(places) > 1:
+                    out += places
+                elif packed in again:
+                    (doc_id, first, _), = places
+                    at = np.array(sorted(again[packed]))
+                    out += [(doc_id, first + int(part[0]), len(part))
+                            for part in np.split(at, np.flatnonzero(np.diff(at) > 1) + 1)]
             if len(out) > 100_000:
-                yield _places(out)
+                yield _stretches(out)
                 out = []
-        yield _places(out)
+        yield _stretches(out)
 
     return run
 
 
-def _places(found: list[tuple[int, int]]) -> pa.RecordBatch:
-    doc_id, first = zip(*sorted(found, key=str)) if found else ([], [])
-    return pa.RecordBatch.from_arrays([pa.array(doc_id, pa.int64()), pa.array(first, pa.int32())], ["doc_id", "first"])
+def _stretches(found: list[tuple[int, int, int]]) -> pa.RecordBatch:
+    columns = zip(*sorted(found, key=str)) if found else ([], [], [])
+    return pa.RecordBatch.from_arrays(
+        [pa.array(x, t) for x, t in zip(columns, [pa.int64(), pa.int32(), pa.int32()])], ["doc_id", "first", "n"])
 
 
 def repeated_windows(docs: DataFrame, window: int = 35, hot: int = 2000) -> DataFrame:
@@ -149,14 +166,14 @@ def repeated_windows(docs: DataFrame, window: int = 35, hot: int = 2000) -> Data
             _pack(window), "doc_id long, first int, n int, seed long, packed binary")
 
     cold = packed("cold").repartition("seed").sortWithinPartitions("seed").mapInArrow(
-        _count(window), "doc_id long, first int")
+        _count(window), "doc_id long, first int, n int")
     common = stored(packed("hot").withColumn("digest", F.md5("packed")), "common-runs")
     kinds = common.groupBy("digest").agg(F.count("*").alias("c"), F.min(F.struct("doc_id", "first", "packed")).alias("one"))
     equal = common.join(kinds.filter("c > 1").select("digest"), "digest").select("doc_id", "first", "n")
     single = stored(kinds.select("one.*").mapInArrow(_digests(window), "doc_id long, first int, digest binary"), "windows")
     again = single.groupBy("digest").agg(F.count("*").alias("c")).filter("c > 1").select("digest")
-    alone = cold.union(single.join(again, "digest").select("doc_id", "first"))
-    return alone.withColumn("n", F.lit(1)).union(equal)
+    alone = single.join(again, "digest").select("doc_id", "first", F.lit(1).alias("n"))
+    return cold.union(alone).union(equal)
 
 
 def remove_repeats(docs: DataFrame, window: int = 35, hot: int = 2000) -> DataFrame:
