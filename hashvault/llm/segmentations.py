@@ -233,6 +233,18 @@ def uniform(seed: np.ndarray) -> np.ndarray:
     return ((words.mix(words.mix(seed)) >> np.uint64(11)).astype(float) + 0.5) / 2.0 ** 53
 
 
+def _chances(key: int) -> Iterator[float]:
+    """One uniform number after the other, as plain Python numbers: an array of one costs far more."""
+    mask, factor = 2 ** 64 - 1, int(words.MIX)
+    while True:
+        key = (key + factor) & mask
+        h = key
+        for _ in range(2):
+            h = (h ^ h >> 32) * factor & mask
+            h ^= h >> 29
+        yield ((h >> 11) + 0.5) / 2.0 ** 53
+
+
 def _rest(logs: np.ndarray | float) -> np.ndarray:
     """log(1 - exp(x)), minus infinity where nothing is left."""
     with np.errstate(divide="ignore"):
@@ -244,8 +256,7 @@ def _without_replacement(sampler: Sampler, draws: list, row: int, key: np.uint64
     a, b = sampler.first[row], sampler.first[row + 1]
     if a == b:
         return []
-    stream = iter(range(1 << 62))
-    chance = lambda: float(uniform(np.array([key + words.MIX * np.uint64(1 + next(stream) % 2 ** 31)], np.uint64))[0])
+    chance = _chances(int(key)).__next__
 
     def top(mass: np.ndarray, bound: float, salt: int) -> np.ndarray:
         """Largest perturbed score in regions of the given log-mass, known to be at most bound."""
