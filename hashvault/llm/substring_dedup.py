@@ -169,10 +169,10 @@ def repeated_windows(docs: DataFrame, window: int = 35, hot: int = 2000) -> Data
         _count(window), "doc_id long, first int, n int")
     common = stored(packed("hot").withColumn("digest", F.md5("packed")), "common-runs")
     kinds = common.groupBy("digest").agg(F.count("*").alias("c"), F.min(F.struct("doc_id", "first", "packed")).alias("one"))
-    equal = common.join(kinds.filter("c > 1").select("digest"), "digest").select("doc_id", "first", "n")
+    equal = common.join(kinds.filter("c > 1"), "digest", "left_semi").select("doc_id", "first", "n")
     single = stored(kinds.select("one.*").mapInArrow(_digests(window), "doc_id long, first int, digest binary"), "windows")
-    again = single.groupBy("digest").agg(F.count("*").alias("c")).filter("c > 1").select("digest")
-    alone = single.join(again, "digest").select("doc_id", "first", F.lit(1).alias("n"))
+    again = single.groupBy("digest").agg(F.count("*").alias("c")).filter("c > 1")
+    alone = single.join(again, "digest", "left_semi").select("doc_id", "first", F.lit(1).alias("n"))
     return cold.union(alone).union(equal)
 
 
