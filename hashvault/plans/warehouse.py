@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from hashvault.operators.common import pick_per_key
 from hashvault.operators.marts import fact, scd2, versions_on_spine
 from hashvault.operators.temporal import DateSpine, pit, pit_incremental, resolve
-from hashvault.plans.models import RAW_VAULT_MODELS, SATELLITES, build_model
+from hashvault.plans.models import RAW_VAULT_MODELS, build_model
 from hashvault.plans.stages import ORDERS_STAGE, raw_orders, stage, v_stg_inventory, v_stg_transactions
 from hashvault.sources.landing import Landing
 from hashvault.sources.tables import TableStore
@@ -443,11 +443,3 @@ def changed_rows(before: DataFrame, after: DataFrame, ignore: Iterable[str] = ("
     b = before.select(*cols)
     a = after.select(*cols)
     return a.exceptAll(b).count(), b.exceptAll(a).count()
-
-
-def model_names() -> tuple[str, ...]:
-    return ALL_MODELS
-
-
-def satellite_names() -> tuple[str, ...]:
-    return tuple(SATELLITES)

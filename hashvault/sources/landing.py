@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hashvault.operators.common import latest_per_key, pick_per_key, union_all
+from hashvault.operators.common import latest_per_key, union_all
 
 _DEC = T.DecimalType(12, 2)
 
@@ -110,22 +110,12 @@ class Landing:
             self._facts[fact] = compute()
         return self._facts[fact]
 
-    def with_frames(self, frames: Mapping[str, DataFrame]) -> Landing:
-        merged = {n: self[n] for n in LANDING_TABLES if n not in frames}
-        merged.update(frames)
-        return Landing(self.spark, self.folder, self.check, merged)
-
     def up_to(self, last_load: dt.date | str) -> Landing:
         """The landing tables as they stood after the load of ``last_load``."""
         d = F.lit(last_load).cast("date")
         return Landing(self.spark, self.folder, self.check,
                        {n: self[n].filter(F.col("load_date") <= d) for n in LANDING_TABLES})
 
-    def load_dates(self, names: Sequence[str] = ("src_orders", "src_customer")) -> DataFrame:
-        """Distinct load dates over the named tables."""
-        return union_all([self[n].select("load_date") for n in names]).filter(
-            F.col("load_date").isNotNull()).distinct()
-
 
 # -- validating landing run ---------------------------------------------------
 
@@ -248,8 +238,3 @@ def row_counts(frames: Mapping[str, DataFrame], load_date=None, label: str = "ta
         parts.append(rows.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias(label), F.col("row_count")))
     return union_all(parts)
-
-
-def lowest_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key: the lowest in the remaining columns, NULLs last."""
-    return pick_per_key(df, keys, [])
