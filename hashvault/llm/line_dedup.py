@@ -2,11 +2,12 @@
 
 A line is what stands between line feeds, compared without the spaces around it.  For every host, the
 pages that contain a line are divided by the host's pages; a line above ``max_ratio``, and on at least
-``min_pages`` pages, goes from all pages of that host.  At most (lines per page) / max_ratio lines of a
+``min_pages`` pages, goes from all pages of that host.  Copies of a text count as one page: they say nothing
+about the host's layout, and a text that is copied often would lose all its lines.  At most (lines per page) / max_ratio lines of a
 host can be above the ratio, so each host's list is bounded whatever its number of pages.
 
 Defined cases: a null text stays null; blank lines are never dropped; rows without a host form a host of
-their own; repeated rows count as pages of their own; extra columns pass unchanged.
+their own; repeated rows count once and are cleaned alike; extra columns pass unchanged.
 """
 
 from __future__ import annotations
@@ -28,9 +29,10 @@ def _key(line: Column) -> Column:
 
 def boilerplate(docs: DataFrame, host: str, text: str, max_ratio: float, min_pages: int) -> DataFrame:
     """(site, boilerplate): for each host the hashes of its boilerplate lines."""
-    pages = docs.select(F.col(host).alias("site"), F.col(text).alias("body"))
+    pages = docs.select(F.col(host).alias("site"), F.xxhash64(text).alias("page"),
+                        F.array_distinct(_keys(F.col(text))).alias("lines")).distinct()
     totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
-    lines = pages.select("site", F.explode(F.array_distinct(_keys(F.col("body")))).alias("line"))
+    lines = pages.select("site", F.explode("lines").alias("line"))
     counts = lines.filter("line IS NOT NULL").groupBy("site", "line").agg(F.count("*").alias("on_pages"))
     return (counts.filter(F.col("on_pages") >= min_pages).alias("c")
             .join(totals.alias("t"), F.expr("c.site <=> t.site"))

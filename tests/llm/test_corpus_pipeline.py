@@ -26,3 +26,15 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     assert out[5].text == texts[5].split("\n")[1] and out[5].n_chars == len(out[5].text)
     assert out[3].text == texts[3]
     assert all(len(r.segmentations) == 2 for r in out.values())
+
+
+def test_one_whole_text_of_a_large_group_of_copies_stays(spark, tmp_path):
+    rng = random.Random(5)
+    prose = lambda n: " ".join("".join(rng.choice("abcdefghil") for _ in range(rng.randint(2, 9))) for _ in range(n))
+    copied = f"{prose(60)}\n{prose(60)}"
+    texts = [prose(120) for _ in range(30)] + [copied] * 20
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = stage(spark, docs, str(tmp_path))
+    assert {r.doc_id: r.text for r in docs.collect()} == dict(enumerate(texts[:31]))

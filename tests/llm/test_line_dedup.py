@@ -17,8 +17,20 @@ def test_lines_above_the_ratio_go_from_their_host_only(spark):
     assert out[20] == ("menu", 0) and out[40] == ("menu", 0) and out[41] == (None, 0) and out[42] == ("", 0)
 
 
-def test_repeated_rows_and_an_empty_table(spark):
-    docs = spark.createDataFrame([(1, "a", "x\ny")] * 4, "doc_id int, source string, text string")
-    assert [r.clean for r in drop_boilerplate_lines(docs, min_pages=4).collect()] == [""] * 4
-    assert [r.clean for r in drop_boilerplate_lines(docs, min_pages=5).collect()] == ["x\ny"] * 4
-    assert drop_boilerplate_lines(docs.limit(0)).count() == 0
+def test_copies_count_as_one_page(spark):
+    rows = [(i, "a", "x\ny") for i in range(9)] + [(10 + i, "a", f"x\nstory {i}") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id int, source string, text string")
+    assert [r.clean for r in drop_boilerplate_lines(docs, min_pages=4).orderBy("row.doc_id").collect()] == [
+        *["y"] * 9, "story 0", "story 1", "story 2"]
+    assert [r.clean for r in drop_boilerplate_lines(docs, min_pages=5).orderBy("row.doc_id").collect()] == [
+        r[2] for r in rows]
+    # With the copies in the total, a line on 3 of 4 pages would stand on 3 of 12.
+    shared = spark.createDataFrame([(i, "a", "x\ny") for i in range(9)] + [(10 + i, "a", f"z\nstory {i}") for i in range(3)],
+                                   docs.schema)
+    assert {r.clean for r in drop_boilerplate_lines(shared, max_ratio=0.5, min_pages=3).collect()} == {
+        "x\ny", "story 0", "story 1", "story 2"}
+
+
+def test_an_empty_table(spark):
+    docs = spark.createDataFrame([], "doc_id int, source string, text string")
+    assert drop_boilerplate_lines(docs).count() == 0
