@@ -7,7 +7,7 @@ the pointer of its context and searches its successors there.  Each entry carrie
 
 Probabilities use absolute discounting: P(w | context) = max(count - D, 0) / count(context) plus the mass left
 over times P(w | shorter context), down to single words with add-one smoothing.  N-grams of two words and more
-that occur less than ``min_count`` times are left to the shorter context, with their mass.
+that occur less than ``min_count`` times are left to the shorter context, with their mass; by default all stay.
 
 Words are counted over all training documents, added up per task before the shuffle.  Levels are encoded in
 ranges by the tasks, written to the shared folder and fetched by each executor as files that its processes
@@ -213,7 +213,7 @@ def _level(rows: DataFrame, chance, label: str) -> Level:
     return Level([os.path.basename(f) for f in files])
 
 
-def train(docs: DataFrame, order: int = 3, min_count: int = 2) -> Trie:
+def train(docs: DataFrame, order: int = 3, min_count: int = 1) -> Trie:
     """A trie of all n-grams of the texts up to the given order."""
     docs = docs.select("text")
 

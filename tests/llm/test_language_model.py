@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from hashvault.llm import language_model as lm
 
@@ -50,14 +51,15 @@ class Plain:
         return sum(math.log10(self.chance(w[:i], w[i])) for i in range(1, len(w)))
 
 
-def test_scores_equal_the_plain_model(spark):
+@pytest.mark.parametrize("least, options", [(1, {}), (2, {"min_count": 2})])
+def test_scores_equal_the_plain_model(spark, least, options):
     rng = random.Random(6)
     text = lambda: " ".join(rng.choice("the The cat sat on a mat é".split()) for _ in range(rng.randint(0, 12)))
     train = [text() for _ in range(80)] + [None, ""]
     test = [text() for _ in range(30)] + [None, "", "unknown words here", "the unknown cat", "x" * 5000]
-    plain = Plain(train, 3, 2)
+    plain = Plain(train, 3, least)
     docs = spark.createDataFrame([(t, 1) for t in train], "text string, n int")
-    trie = lm.train(docs)
+    trie = lm.train(docs, **options)
     assert (trie.tokens, trie.vocabulary) == (plain.total, plain.kinds)
     rows = lm.score(spark.createDataFrame(list(enumerate(test)), "score_id int, text string"), trie, ["score_id"]).collect()
     for r in rows:
