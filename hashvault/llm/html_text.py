@@ -9,13 +9,15 @@ Pages don't come with labels, so the trees are trained on made-up layouts: artic
 adverts, forms, sidebars and comments, with and without telling names.
 
 Defined cases: a null or empty page, or one without article text, gives an empty text; broken markup is read
-as browsers do for paragraphs and list items; repeated rows are extracted alike; extra columns are ignored.
+as browsers do for paragraphs, list items and heads without an end; a silent element that isn't closed ends with
+the element around it; repeated rows are extracted alike; extra columns are ignored.
 """
 
 from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -30,6 +32,12 @@ INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd
              "strong sub sup time tt u var wbr br picture source".split())
 EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
 SILENT = set("head title script style noscript template svg iframe object canvas".split())
+#: What can stand in a head; anything else ends it.
+IN_HEAD = set("base basefont bgsound link meta title script style noscript noframes template".split())
+#: These end a drawing, unless they stand in one of its parts for HTML.
+ENDS_SVG = set("b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li menu meta "
+               "ol p pre ruby s small span strong strike sub sup table tt u ul var".split())
+HTML_IN_SVG = {"foreignobject", "desc", "title"}
 #: A start tag of the first kind ends an open element of the second.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
@@ -52,7 +60,8 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.parent, self.tag, self.names, self.texts = [-1], ["html"], [frozenset()], [""]
-        self.open, self.silent, self.links, self.run, self.linked = [0], 0, 0, [], 0
+        self.open, self.inline, self.run, self.linked = [0], Counter(), [], 0
+        self.hidden = []  # open elements from the outermost silent one on
         self.link_size = [0]
         self.feed(html)
         self.close()
@@ -82,13 +91,27 @@ class Page(HTMLParser):
             if tag in stop:
                 return
 
+    def _end_hidden(self, tag: str) -> None:
+        """End a drawing or a head in which this start tag can't stand."""
+        if "svg" in self.hidden and tag in ENDS_SVG:
+            at = self.hidden.index("svg")
+            if HTML_IN_SVG.isdisjoint(self.hidden[at:]):
+                del self.hidden[at:]
+        if self.hidden == ["head"] and tag not in IN_HEAD:
+            self.hidden = []
+
+    def _is_open(self, tag: str) -> bool:
+        return tag in ("html", "body") or self.inline[tag] > 0 or any(self.tag[at] == tag for at in self.open[1:])
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if tag in SILENT and tag not in EMPTY:
-            self.silent += 1
-        if self.silent:
+        self._end_hidden(tag)
+        if self.hidden or tag in SILENT:
+            if tag not in EMPTY:
+                self.hidden.append(tag)
             return
         if tag in INLINE:
-            self.links += tag == "a"
+            if tag not in EMPTY:
+                self.inline[tag] += 1
             if tag == "br":
                 self.run.append(" ")
             return
@@ -102,21 +125,28 @@ class Page(HTMLParser):
             self.open.append(len(self.parent) - 1)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
-        if tag in EMPTY or tag not in SILENT:
+        self._end_hidden(tag)
+        if not self.hidden and tag not in SILENT:
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in SILENT:
-            self.silent = max(0, self.silent - 1)
-        elif not self.silent and tag == "a":
-            self.links = max(0, self.links - 1)
-        elif not self.silent and tag not in INLINE and tag not in EMPTY:
+        if tag in self.hidden:
+            del self.hidden[len(self.hidden) - 1 - self.hidden[::-1].index(tag):]
+            return
+        if self.hidden and not self._is_open(tag):
+            return
+        self.hidden = []  # an element around it ends, and the silent one with it
+        if tag in INLINE:
+            self.inline[tag] = max(0, self.inline[tag] - 1)
+        elif tag not in EMPTY:
             self._close({tag}, set())
 
     def handle_data(self, data: str) -> None:
-        if not self.silent:
+        if self.hidden == ["head"] and data.strip():
+            self.hidden = []
+        if not self.hidden:
             self.run.append(data)
-            if self.links:
+            if self.inline["a"]:
                 self.linked += len(data.strip())
 
     def features(self) -> np.ndarray:

@@ -30,6 +30,18 @@ def test_the_article_without_what_stands_around_it(spark):
     assert html_text.extract(pages.limit(0), ["page_id"]).count() == 0
 
 
+def test_silent_elements_without_an_end_tag():
+    runs = lambda html: [t for t in html_text.Page(html).texts if t]
+    assert runs("<head><meta charset=x><title>no</title><noscript><img></noscript><body><p>one<p>two") == ["one", "two"]
+    assert runs("<head><title>no</title>\n<p>one</p>") == runs("<head><title>no</title>one") == ["one"]
+    for tag in ("svg", "canvas", "object", "template"):
+        assert runs(f"<div><{tag}><g>no</g></div><p>one</p>") == ["one"]
+        assert runs(f"<p>one <span><{tag}>no</span> two</p>") == ["one two"]
+        assert runs(f"<div><{tag}><section>no</section></b>no</{tag}>one</div>") == ["one"]
+    assert runs("<div><svg><path d=x>no<p>one</p></div>") == ["one"]
+    assert runs("<div><svg><path/><foreignObject><p>no</p></foreignObject>no</svg>one</div>") == ["one"]
+
+
 def test_held_out_layouts():
     rng, trees, right, total = random.Random(123), html_text.trained(), 0, 0
     for _ in range(100):
