@@ -15,16 +15,18 @@ Each segmentation carries its log-probability and its inclusion probability give
 by which a weighted sum over the sample estimates a sum over all segmentations.  All random numbers are
 hashes of the row's key, so a rerun of a lost task gives the same result.
 
-Stretches end before a space and around a line feed, which no piece spans, and after 32 bytes.  Characters
-without a piece are spelled in byte pieces.  Defined cases: a null or empty text has no pieces and no
+Stretches end before a space and around a line feed, which no piece spans; they can be of any length, as in
+texts without spaces.  Characters without a piece are spelled in byte pieces.  Defined cases: a null or empty text has no pieces and no
 segmentation; a text with fewer than k segmentations gets all it has; repeated rows are encoded alike.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 import os
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +37,6 @@ from pyspark.sql import functions as F
 from hashvault.llm import words
 from hashvault.llm.scratch import table
 
-STRETCH = 32
 SAMPLES = ("array<struct<pieces: array<int>, log_probability: double, score: double, "
            "inclusion: double>>")
 
@@ -59,8 +60,7 @@ class Vocabulary:
                 self.pieces.append(text.replace("▁", " ").encode())
         spelled = {p: i for i, p in enumerate(self.pieces) if p and i not in single.values()}
         usable = {**{p: i for p, i in single.items() if p not in spelled}, **spelled}
-        self.longest = min(STRETCH, max(map(len, usable)))
-        usable = {p: i for p, i in usable.items() if len(p) <= self.longest}
+        self.longest = max(map(len, usable))
         # Ids follow the rank of a piece; byte pieces count as the rarest.
         rank = np.array([len(self.pieces) if i in single.values() else i for i in usable.values()], float)
         weight = (1 / (rank + 2.7)) ** smoothing
@@ -105,73 +105,107 @@ class Vocabulary:
 
 
 class Lattice:
-    """Normalised chances of each next piece at each byte of many stretches of similar length."""
-
-    def __init__(self, vocabulary: Vocabulary, text: np.ndarray, length: np.ndarray):
-        n, wide = text.shape
-        most = min(wide, vocabulary.longest)
-        self.piece = np.zeros((wide, n, most), np.int32)
-        self.reach = np.zeros((wide, n, most), np.float32)
-        total = np.zeros((wide + 1, n))
-        total[length, np.arange(n)] = 1
-        for p in reversed(range(wide)):
-            live = np.flatnonzero(length > p)
-            key, weight = np.zeros(len(live), np.uint64), np.zeros((n, most))
-            for m in range(min(most, wide - p)):
-                more = length[live] > p + m
-                live, key = live[more], key[more]
-                key = (key + text[live, p + m] + np.uint64(1)) * words.MIX
-                at = vocabulary.find(key)
-                self.piece[p, live, m] = vocabulary.id[at]
-                weight[live, m] = vocabulary.weight[at] * total[p + m + 1, live]
-                live, key = live[at != vocabulary.none], key[at != vocabulary.none]
-            own = length > p
-            total[p] = np.where(own, weight.sum(axis=1), total[p])
-            self.reach[p] = weight / np.where(own, total[p], 1)[:, None]
-        self.cumulated = np.cumsum(self.reach, axis=2)
-        self.last = most - 1 - np.argmax(self.reach[:, :, ::-1] > 0, axis=2)  # rounding must not lead past it
-        self.length = length
+    """The pieces that match at each byte of many stretches, with the chance that a path there goes on with them.
+
+    Each byte of a stretch is a node, and so is its end.  A match is a way from one node to a later one; the ways
+    of a node stand in a row.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, data: np.ndarray, start: np.ndarray, length: np.ndarray):
+        self.end = np.cumsum(length + 1) - 1
+        self.begin = self.end - length
+        at, node = words.ragged(start, length), words.ragged(self.begin, length)
+        left = np.repeat(self.end, length) - node
+        key, found = np.zeros(len(at), np.uint64), []
+        for m in range(1, vocabulary.longest + 1):
+            key = (key + data[at] + np.uint64(1)) * words.MIX
+            entry = vocabulary.find(key)
+            hit = vocabulary.id[entry] >= 0
+            found.append((node[hit], node[hit] + m, entry[hit], left[hit]))
+            more = np.flatnonzero((entry != vocabulary.none) & (left > m))
+            at, node, left, key = at[more] + 1, node[more], left[more], key[more]
+        source, target, entry, left = map(np.concatenate, zip(*found))
+        order = np.argsort(source, kind="stable")
+        source, self.target, entry, left = source[order], target[order], entry[order], left[order]
+        self.piece = vocabulary.id[entry]
+        nodes = int(self.end[-1]) + 1 if len(length) else 0
+        self.first = np.concatenate([[0], np.cumsum(np.bincount(source, minlength=nodes))])
+        self.log = np.log(vocabulary.weight[entry])
+        self._normalise(source, left, nodes)
+        self.reach = np.exp(self.log)
+        self.cumulated = np.concatenate([[0.0], np.cumsum(self.reach)])
+
+    def _normalise(self, source: np.ndarray, left: np.ndarray, nodes: int) -> None:
+        """Turn weights into chances: masses of all paths are added up from the ends on, as logarithms."""
+        mass = np.zeros(nodes)
+        order = np.argsort(left.astype(np.min_scalar_type(left.max(initial=0))), kind="stable")
+        node, target, log = source[order], self.target[order], self.log[order]
+        new = np.flatnonzero(np.diff(node, prepend=-1))  # first way of each node
+        size = np.diff(np.append(new, len(node)))
+        edges = np.concatenate([[0], np.cumsum(np.bincount(left[order][new]))]) if len(new) else []
+        for a, b in zip(edges[:-1], edges[1:]):
+            if a < b:
+                low, high = new[a], new[b - 1] + size[b - 1]
+                way = log[low:high] + mass[target[low:high]]
+                top = np.maximum.reduceat(way, new[a:b] - low)
+                total = np.add.reduceat(np.exp(way - np.repeat(top, size[a:b])), new[a:b] - low)
+                mass[node[new[a:b]]] = top + np.log(total)
+        self.log += mass[self.target] - mass[source]
+
+    def draw(self, node: np.ndarray, chance: np.ndarray) -> np.ndarray:
+        """A way from each node, by uniform random numbers."""
+        low, way = self.first[node], self.first[node + 1] - 1
+        point = self.cumulated[low] + chance
+        back = np.flatnonzero((self.cumulated[way] > point) & (way > low))
+        while len(back):  # the longest piece is last, and the likeliest
+            way[back] -= 1
+            back = back[(self.cumulated[way[back]] > point[back]) & (way[back] > low[back])]
+        return way
 
     def paths(self, i: int) -> list[int]:
-        """Number of paths from each byte of stretch i to its end."""
-        wide = len(self.reach)
-        out = [1] * (wide + 1)
-        for at in reversed(range(self.length[i])):
-            out[at] = sum(out[at + m + 1] for m in np.flatnonzero(self.reach[at, i] > 0).tolist())
+        """Number of paths from each byte of stretch i to its end, a very large one cut off."""
+        begin, end = int(self.begin[i]), int(self.end[i])
+        out = [1] * (end - begin + 1)
+        for at in reversed(range(begin, end)):
+            ways = self.target[self.first[at]:self.first[at + 1]].tolist()
+            out[at - begin] = min(sum(out[t - begin] for t in ways), 1 << 60)
         return out
 
     def other(self, i: int, taken: list[list[int]], chance) -> tuple[list[int], float]:
         """A path of stretch i that isn't one of those taken, and its log-probability."""
-        known = [(path, float(np.exp(self.log_probability(i, path)))) for path in taken]
-        path, at, mass, paths = [], 0, 1.0, None
-        while at < self.length[i]:
-            ways = []
-            for m in np.flatnonzero(self.reach[at, i] > 0).tolist():
-                piece, share = int(self.piece[at, i, m]), mass * float(self.reach[at, i, m])
-                used = [p for q, p in known if q[:len(path) + 1] == [*path, piece]]
+        begin, at, end = int(self.begin[i]), int(self.begin[i]), int(self.end[i])
+        known = [(path, self.logs(i, path)) for path in taken]  # those that begin like the new path
+        path, log, paths = [], 0.0, None
+        while at < end:
+            low, high, ways = int(self.first[at]), int(self.first[at + 1]), []
+            for way, piece, share, target in zip(range(low, high), self.piece[low:high].tolist(),
+                                                 self.reach[low:high].tolist(), self.target[low:high].tolist()):
+                used = [math.exp(logs[len(path)]) for q, logs in known if q[len(path)] == piece]
                 rest = share - sum(used)
                 if used and rest < 1e-9 * share:  # nothing may be left but rounding
                     paths = paths or self.paths(i)
-                    rest = max(rest, 1e-12 * share) if len(used) < paths[at + m + 1] else 0.0
+                    rest = max(rest, 1e-12 * share) if len(used) < paths[target - begin] else 0.0
                 if rest > 0:
-                    ways.append((rest, piece, m))
+                    ways.append((rest, piece, way, target))
             left = chance() * sum(w[0] for w in ways)
-            for weight, piece, m in ways:
+            for weight, piece, way, at in ways:
                 left -= weight
                 if left <= 0:
                     break
-            mass *= float(self.reach[at, i, m])
+            known = [x for x in known if x[0][len(path)] == piece]
             path.append(piece)
-            at += m + 1
-        return path, float(np.log(mass))
+            log += float(self.log[way])
+        return path, log
 
-    def log_probability(self, i: int, path: list[int]) -> float:
-        at, out = 0, 0.0
+    def logs(self, i: int, path: list[int]) -> list[float]:
+        """Log-probability of the rest of a path of stretch i, from each of its pieces on."""
+        at, out = int(self.begin[i]), []
         for piece in path:
-            m = int(np.flatnonzero((self.piece[at, i] == piece) & (self.reach[at, i] > 0))[0])
-            out += np.log(float(self.reach[at, i, m]))
-            at += m + 1
-        return float(out)
+            low = int(self.first[at])
+            way = low + self.piece[low:int(self.first[at + 1])].tolist().index(piece)
+            out.append(float(self.log[way]))
+            at = int(self.target[way])
+        return list(accumulate(reversed(out)))[::-1]
 
 
 def _stretches(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -182,9 +216,6 @@ def _stretches(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     new[1:] |= (space[1:] & ~space[:-1]) | feed[:-1]
     new[offsets[:-1][np.diff(offsets) > 0]] = True
     start = np.flatnonzero(new)
-    length = np.diff(np.append(start, len(data)))
-    cuts = (length + STRETCH - 1) // STRETCH
-    start = np.repeat(start, cuts) + STRETCH * words.ragged(np.zeros(len(cuts), np.int64), cuts)
     return data, start, np.diff(np.append(start, len(data))), np.searchsorted(start, offsets)
 
 
@@ -196,37 +227,29 @@ class Sampler:
         row = np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
         place = np.arange(len(start)) - self.first[row]
         self.seed = words.mix(words.mix(keys[row]) + place.astype(np.uint64) * words.MIX2)
-        padded = np.concatenate([data, np.zeros(STRETCH + 8, np.uint8)])
+        padded = np.concatenate([data, np.zeros(8, np.uint8)])
         _, one, self.kind = np.unique(words.hash_stretches(padded, start, length), return_index=True,
                                       return_inverse=True)
-        self.lattices, self.lattice, self.within = [], np.zeros(len(one), np.int8), np.zeros(len(one), np.int64)
-        for low, high in ((0, 4), (4, 8), (8, 12), (12, 20), (20, STRETCH)):
-            own = np.flatnonzero((length[one] > low) & (length[one] <= high))
-            self.lattice[own], self.within[own] = len(self.lattices), np.arange(len(own))
-            text = padded[start[one[own]][:, None] + np.arange(high)]
-            self.lattices.append(Lattice(vocabulary, text, length[one[own]]))
-        self.groups = [np.flatnonzero(self.lattice[self.kind] == g) for g in range(len(self.lattices))]
+        self.lattice = Lattice(vocabulary, data, start[one], length[one])
 
     def draw(self, turn: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Pieces of all stretches in order, the first piece of each stretch, and each one's log-probability."""
-        n = len(self.kind)
-        count, chance, steps = np.zeros(n, np.int64), np.ones(n), []
-        for lattice, tokens in zip(self.lattices, self.groups):
-            i, at, step = self.within[self.kind[tokens]], np.zeros(len(tokens), np.int64), 0
-            while len(tokens):
-                u = uniform(self.seed[tokens] + np.uint64(1000 * turn + step))
-                m = np.minimum((u[:, None] > lattice.cumulated[at, i]).sum(axis=1), lattice.last[at, i])
-                steps.append((tokens, step, lattice.piece[at, i, m]))
-                chance[tokens] *= lattice.reach[at, i, m]
-                count[tokens] += 1
-                at = at + m + 1
-                more = at < lattice.length[i]
-                tokens, i, at, step = tokens[more], i[more], at[more], step + 1
+        n, lattice = len(self.kind), self.lattice
+        count, logs, steps = np.zeros(n, np.int64), np.zeros(n), []
+        tokens, at, end, step = np.arange(n), lattice.begin[self.kind], lattice.end[self.kind], 0
+        while len(tokens):
+            way = lattice.draw(at, uniform(self.seed[tokens] + np.uint64((turn << 32) + step)))
+            steps.append((tokens, lattice.piece[way]))
+            logs[tokens] += lattice.log[way]
+            count[tokens] += 1
+            at = lattice.target[way]
+            more = np.flatnonzero(at < end)
+            tokens, at, end, step = tokens[more], at[more], end[more], step + 1
         begin = np.concatenate([[0], np.cumsum(count)])
         pieces = np.zeros(begin[-1], np.int32)
-        for tokens, step, piece in steps:
+        for step, (tokens, piece) in enumerate(steps):
             pieces[begin[tokens] + step] = piece
-        return pieces, begin, np.log(chance)
+        return pieces, begin, logs
 
 
 def uniform(seed: np.ndarray) -> np.ndarray:
@@ -273,7 +296,7 @@ def _without_replacement(sampler: Sampler, draws: list, row: int, key: np.uint64
         if taken:  # the stretch where this one left its region has fewer paths left
             kind, left = sampler.kind[a + since], 1 - used - np.exp(logs[since])
             if left < 1e-9:
-                more = sampler.lattices[sampler.lattice[kind]].paths(sampler.within[kind])[0] > len(taken) + 1
+                more = sampler.lattice.paths(kind)[0] > len(taken) + 1
                 left = max(left, 1e-15) if more else 0.0
             mass[0] = before[since] + np.log(left) if left else -np.inf
         scores = top(mass, score, len(out))
@@ -296,7 +319,7 @@ def _without_replacement(sampler: Sampler, draws: list, row: int, key: np.uint64
         score, _, j, pieces, sizes, logs, taken, used = heapq.heappop(queue)
         kind, at = sampler.kind[a + j], int(sizes[:j].sum())
         taken, used = [*taken, pieces[at:at + sizes[j]].tolist()], used + float(np.exp(logs[j]))
-        path, log = sampler.lattices[sampler.lattice[kind]].other(sampler.within[kind], taken, chance)
+        path, log = sampler.lattice.other(kind, taken, chance)
         rest = drawn(draw, a + j + 1)
         add(np.concatenate([pieces[:at], np.array(path, np.int32), rest[0]]),
             np.concatenate([sizes[:j], [len(path)], rest[1]]), np.concatenate([logs[:j], [log], rest[2]]), j, -score,

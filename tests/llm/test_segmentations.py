@@ -53,6 +53,16 @@ def test_samples_follow_the_probabilities_without_replacement():
         assert abs(second[path] / runs - after) < 0.04
 
 
+def test_pieces_stand_anywhere_in_a_long_stretch():
+    vocabulary = seg.Vocabulary(seg.default_model())
+    text = " " + "日本" * 6
+    want = all_paths(vocabulary, text.encode())
+    for found in samples(vocabulary, text, 2, 300):
+        assert len({tuple(x[0].tolist()) for x in found}) == 2
+        assert all(np.isclose(np.exp(x[1]), want[tuple(x[0].tolist())], rtol=1e-6) for x in found)
+    assert max(map(len, vocabulary.pieces)) == vocabulary.longest
+
+
 def test_a_short_text_gives_all_its_segmentations():
     vocabulary = seg.Vocabulary(seg.default_model())
     want = all_paths(vocabulary, b" ab")
