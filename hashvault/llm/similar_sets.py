@@ -207,9 +207,13 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The rows of docs that stay when of each group of near duplicates only the one with the lowest id does."""
+    """The rows of docs that stay when of each group of near duplicates only the one with the lowest id does.
+
+    Rows without an id belong to no group and all stay.
+    """
     alone = similar_groups(docs).filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(alone, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id"])
+    kept = docs.filter("doc_id IS NOT NULL").join(alone, "doc_id", "left_anti").select(docs.columns)
+    return kept.dropDuplicates(["doc_id"]).union(docs.filter("doc_id IS NULL"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,6 +76,9 @@ def test_repeated_rows_missing_ids_and_an_empty_table(spark):
     got = sorted(map(str, similar_sets.similar_groups(docs).collect()))
     assert len(got) == 4 and sum("component_id=1" in r for r in got) == 3
     assert similar_sets.similar_groups(docs.limit(0)).count() == 0
+    more = docs.union(docs.sparkSession.createDataFrame([(None, "c d"), (None, None)], docs.schema))
+    kept = [(r.doc_id, r.text) for r in similar_sets.one_of_each_group(more).collect()]
+    assert sorted(kept, key=str) == sorted([(1, "a b"), (2, None), (None, "a b"), (None, "c d"), (None, None)], key=str)
 
 
 def test_shingles_of_each_row():
