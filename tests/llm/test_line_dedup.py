@@ -22,7 +22,7 @@ def test_copies_count_as_one_page(spark):
     docs = spark.createDataFrame(rows, "doc_id int, source string, text string")
     assert [r.clean for r in drop_boilerplate_lines(docs, min_pages=4).orderBy("row.doc_id").collect()] == [
         *["y"] * 9, "story 0", "story 1", "story 2"]
-    assert [r.clean for r in drop_boilerplate_lines(docs, min_pages=5).orderBy("row.doc_id").collect()] == [
+    assert [r.clean for r in drop_boilerplate_lines(docs, min_pages=5, few_pages=5).orderBy("row.doc_id").collect()] == [
         r[2] for r in rows]
     # With the copies in the total, a line on 3 of 4 pages would stand on 3 of 12.
     shared = spark.createDataFrame([(i, "a", "x\ny") for i in range(9)] + [(10 + i, "a", f"z\nstory {i}") for i in range(3)],
@@ -31,6 +31,14 @@ def test_copies_count_as_one_page(spark):
         "x\ny", "story 0", "story 1", "story 2"}
 
 
+def test_small_hosts_lose_the_lines_of_most_pages(spark):
+    rows = [(i, "a", f"menu\nstory {i}") for i in range(3)] + [(10 + i, "b", f"menu\nstory {i}") for i in range(2)]
+    rows += [(20 + i, "c", f"menu\nstory {i}" if i < 3 else f"story {i}") for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id int, source string, text string")
+    out = {r.row.doc_id: r.clean for r in drop_boilerplate_lines(docs).collect()}
+    assert out == {i: t.removeprefix("menu\n") if s == "a" else t for i, s, t in rows}
+
+
 def test_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id int, source string, text string")
     assert drop_boilerplate_lines(docs).count() == 0
