@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from hashvault.llm import words
 from hashvault.llm.scratch import table
 
+SLICE_BYTES = 3 << 19  # a lattice takes many times the memory of its text
 SAMPLES = ("array<struct<pieces: array<int>, log_probability: double, score: double, "
            "inclusion: double>>")
 
@@ -334,7 +335,7 @@ def encode(docs: DataFrame, model_file: str, k: int = 2, smoothing: float = 0.5,
     vocabulary = Vocabulary(model_file, smoothing)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for b in batches for part in words.slices(b, "body")):
+        for batch in (part for b in batches for part in words.slices(b, "body", SLICE_BYTES)):
             body = pc.fill_null(batch.column("body"), "")
             body = pc.if_else(pc.equal(body, ""), "", pc.binary_join_element_wise(" ", body, ""))
             keys = batch.column("seed").to_numpy().view(np.uint64)
