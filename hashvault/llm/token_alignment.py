@@ -10,7 +10,8 @@ and the distinct stretches of a slice of texts are handled as documents of their
 * Token lists are flattened; parent indices and a cumulative sum within each list give the byte where a token ends.
 * An outer join on (stretch, end) brings together both tokenizers' ends.  Each row of it is one link.
 * Links are counted by pair within the slice.  Spark adds up these partial counts over all slices and hands each
-  slice the totals of its own pairs, so that no task and no driver needs the whole table of pairs.
+  slice the totals of its own pairs, so that no task and no driver needs the whole table of pairs.  The groups, which
+  are longer than the text, take no part in that.
 
 Memory is bounded by a slice (``SLICE_BYTES`` of text) or by the longest text.  Defined cases: null and empty texts
 have no tokens, and neither have texts that the tokens of A or B don't spell exactly; they add nothing to the counts.  Strings of
@@ -34,9 +35,11 @@ from hashvault.llm import stretches, words
 from hashvault.llm.scratch import stored, table
 
 SLICE_BYTES = 8 << 20
-COUNTS = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
-#: Of each distinct stretch: its groups as text, the numbers of its tokens and groups, and its linked pairs.
-KNOWN = "array<struct<groups: string, n_a: int, n_b: int, n_groups: int, pairs: array<bigint>>>"
+NUMBERS = ["n_a", "n_b", "n_groups", "n_links"]
+#: What ``count_links`` needs: the slice and the distinct stretches of a row; of the first row in a slice also the
+#: number of links of each stretch, their pairs as places in ``counts``, and how often each pair is linked.
+LINKS = ("struct<slice: bigint, stretches: array<int>, sizes: array<int>, pairs: array<int>, "
+         "counts: array<struct<pair: bigint, n: bigint>>>")
 
 
 class Tokenizers:
@@ -95,8 +98,9 @@ def _joined(texts: pa.Array, last: np.ndarray, between: str) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), texts), between)
 
 
-def align(found: pa.Array, tokenizers: Tokenizers) -> tuple[np.ndarray, pa.StructArray]:
-    """Whether both tokenizers spell each stretch, and its alignment (see KNOWN)."""
+def align(found: pa.Array, tokenizers: Tokenizers) -> tuple[np.ndarray, list[np.ndarray], pa.Array, pa.ListArray]:
+    """Of each stretch: whether both tokenizers spell it, its numbers of tokens of A and B, groups and links, its
+    groups as text, and the pairs of its links."""
     a, b = tokenizers.encode(found)
     good = _spelled(a, tokenizers.bytes_a, found) & _spelled(b, tokenizers.bytes_b, found)
     keep = pa.array(good)  # others may have tokens without bytes, and no document keeps them
@@ -117,8 +121,8 @@ def align(found: pa.Array, tokenizers: Tokenizers) -> tuple[np.ndarray, pa.Struc
     ends = stretch[both]
     groups = pc.binary_join(_listed(per_group, count(ends)), ";")
     pairs = _listed(pa.array(id_a << 32 | id_b), count(stretch))
-    numbers = [pa.array(count(x), pa.int32()) for x in (a["stretch"].to_numpy(), b["stretch"].to_numpy(), ends)]
-    return good, pa.StructArray.from_arrays([groups, *numbers, pairs], ["groups", "n_a", "n_b", "n_groups", "pairs"])
+    numbers = [count(x) for x in (a["stretch"].to_numpy(), b["stretch"].to_numpy(), ends, stretch)]
+    return good, numbers, groups, pairs
 
 
 def _listed(values: pa.Array, sizes: np.ndarray) -> pa.ListArray:
@@ -129,11 +133,10 @@ def _partial_counts(pairs: pa.ListArray, times: np.ndarray) -> pa.StructArray:
     """How often each pair is linked in a slice, each stretch standing there so many times."""
     linked = pa.table({"pair": pairs.flatten(), "n": pa.array(times).take(pc.list_parent_indices(pairs))})
     counted = linked.group_by("pair", use_threads=False).aggregate([("n", "sum")]).combine_chunks()
-    columns = [counted[c].combine_chunks() for c in ("pair", "n_sum")]
-    return pa.StructArray.from_arrays(columns, ["pair", "n"]).filter(pc.greater(columns[1], 0))
+    return pa.StructArray.from_arrays([counted[c].combine_chunks() for c in ("pair", "n_sum")], ["pair", "n"])
 
 
-def _first_only(values: pa.StructArray, rows: int) -> pa.ListArray:
+def _first_only(values: pa.Array, rows: int) -> pa.ListArray:
     """A list column of which the first row has all values and the others are null."""
     offsets = pa.array([0, *[len(values)] * rows], pa.int32())
     return pa.ListArray.from_arrays(offsets, values, mask=pa.array([False, *[True] * (rows - 1)]))
@@ -143,56 +146,66 @@ def align_tokens(docs: DataFrame, byte_level_file: str, piece_file: str, text: s
     """The rows of docs, without their text, with the alignment of their tokens.
 
     ``groups`` lists ids of A and B as in ``a1,a2|b1;a3|b2,b3``.  n_a, n_b, n_groups and n_links are numbers of
-    tokens, groups and links; n_best counts links of an id of B with a best partner, ties included, and count_sum adds
-    up the counts of all links.
+    tokens, groups and links.  ``links`` is for ``count_links``.
     """
     files = Path(byte_level_file).read_bytes(), Path(piece_file).read_bytes()
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers, part = Tokenizers(*files), TaskContext.get().partitionId() << 32
         for batch in (s for b in batches for s in words.slices(b, "body", SLICE_BYTES)):
             found, index, first = stretches.cut(batch.column("body"))
-            good, known = align(found, tokenizers)
+            good, numbers, groups, pairs = align(found, tokenizers)
             spelled = words.per_row(~good[index], first) == 0
-            sizes = np.diff(first) * spelled
-            index = index[np.repeat(spelled, np.diff(first))]
-            rows = batch.num_rows
-            counts = _partial_counts(known.field("pairs"), np.bincount(index, minlength=len(found)))
+            index, sizes = index[np.repeat(spelled, np.diff(first))], np.diff(first) * spelled
+            first, rows = np.append(0, np.cumsum(sizes)), batch.num_rows
+            counts = _partial_counts(pairs, np.bincount(index, minlength=len(found)))
+            place = pc.index_in(pairs.flatten(), value_set=counts.field("pair"))
+            links = pa.StructArray.from_arrays(
+                [pa.array([part] * rows), _listed(pa.array(index, pa.int32()), sizes),
+                 _first_only(pa.array(numbers[3], pa.int32()), rows), _first_only(place, rows), _first_only(counts, rows)],
+                ["slice", "stretches", "sizes", "pairs", "counts"])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array([part] * rows), _listed(pa.array(index, pa.int32()), sizes),
-                 _first_only(known, rows), _first_only(counts, rows)], ["row", "part", "stretches", "known", "counts"])
+                [batch.column("row"), *(pa.array(words.per_row(x[index], first)) for x in numbers),
+                 pc.binary_join(_listed(groups.take(pa.array(index)), sizes), ";"), links], ["row", *NUMBERS, "groups", "links"])
             part += 1
 
-    def finish(docs: pa.Table, pairs: pa.Table) -> pa.Table:
-        docs, pairs = docs.combine_chunks(), pairs.combine_chunks()
-        known = docs["known"].combine_chunks().flatten()
-        linked = known.field("pairs")
-        # Stretches of texts that aren't spelled exactly have pairs without a count; no row refers to them.
-        at = pc.index_in(linked.flatten(), value_set=pairs["pair"])
-        place = np.append(0, np.cumsum(linked.value_lengths().to_numpy()))
-        scores = [words.per_row(pc.fill_null(pairs[c].take(at), 0).to_numpy(), place) for c in ("best", "total")]
-        of = [*(known.field(c).to_numpy().astype(np.int64) for c in COUNTS[:3]), np.diff(place), *scores]
-        index = docs["stretches"].combine_chunks()
-        flat, first = index.flatten(), np.append(0, np.cumsum(index.value_lengths().to_numpy()))
-        texts = known.field("groups").take(flat)
-        groups = pc.binary_join(pa.ListArray.from_arrays(pa.array(first, pa.int32()), texts), ";")
-        sums = [pa.array(words.per_row(x[flat.to_numpy()], first)) for x in of]
-        return pa.table([docs["row"], *sums, groups], ["row", *COUNTS, "groups"])
-
-    own = [F.col(f"`{c}`") for c in docs.columns if c != text and c.lower() not in {*COUNTS, "groups"}]
+    new = [*NUMBERS, "groups", "links"]
+    own = [F.col(f"`{c}`") for c in docs.columns if c != text and c.lower() not in new]
     rows = docs.select(F.struct(*own).alias("row"), F.col(text).alias("body"))
     kind = rows.schema["row"].dataType.simpleString()
-    encoded = stored(rows.mapInArrow(encode, f"row {kind}, part bigint, stretches array<int>, known {KNOWN}, "
-                                             "counts array<struct<pair: bigint, n: bigint>>"), "token-alignment")
-    partial = encoded.where("counts is not null").select(F.col("part").alias("slice"), F.inline("counts"))
+    out = rows.mapInArrow(run, f"row {kind}, {', '.join(f'{c} bigint' for c in NUMBERS)}, groups string, links {LINKS}")
+    return out.select("row.*", *new)
+
+
+def count_links(aligned: DataFrame) -> DataFrame:
+    """Rows of ``align_tokens`` with counts over all of them instead of ``links``.
+
+    n_best counts the links of an id of B with a best partner, ties included, and count_sum adds up the counts of all
+    links.  Drop columns that aren't needed before, as whole rows are stored and shuffled.
+    """
+    def finish(docs: pa.Table, pairs: pa.Table) -> pa.Table:
+        links = docs["links"].combine_chunks()
+        sizes, place, index = (links.field(c) for c in ("sizes", "pairs", "stretches"))
+        scores = np.zeros((2, len(pairs)), np.int64)
+        scores[:, pairs["place"].to_numpy()] = [pairs[c].to_numpy() for c in ("best", "total")]
+        stretch = np.append(0, np.cumsum(sizes.flatten().to_numpy()))
+        flat, first = index.flatten().to_numpy(), np.append(0, np.cumsum(index.value_lengths().to_numpy()))
+        sums = [words.per_row(words.per_row(x[place.flatten().to_numpy()], stretch)[flat], first) for x in scores]
+        return pa.table([docs["row"], *map(pa.array, sums)], ["row", "n_best", "count_sum"])
+
+    own = [F.col(f"`{c}`") for c in aligned.columns if c.lower() not in ("links", "n_best", "count_sum")]
+    rows = stored(aligned.select(F.struct(*own).alias("row"), "links", F.col("links.slice").alias("slice")), "token-links")
+    partial = rows.where("links.counts is not null").select(F.col("slice").alias("of"), F.posexplode("links.counts"))
+    partial = partial.select("of", F.col("pos").alias("place"), "col.pair", "col.n")
     totals = partial.groupBy("pair").agg(F.sum("n").alias("total")).withColumn("b", F.expr("pair & 4294967295"))
     best = totals.groupBy("b").agg(F.max("total").alias("highest"))
     # One row for each id of B at most, so the vocabulary bounds what is broadcast.
     totals = totals.join(F.broadcast(best), "b").select("pair", "total", F.expr("bigint(total = highest)").alias("best"))
-    scored = partial.join(totals, "pair").select("slice", "pair", "total", "best")
-    out = encoded.drop("counts").groupBy("part").cogroup(scored.groupBy("slice")).applyInArrow(
-        finish, f"row {kind}, {', '.join(f'{c} bigint' for c in COUNTS)}, groups string")
-    return out.select("row.*", *COUNTS, "groups")
+    scored = partial.join(totals, "pair").select("of", "place", "total", "best")
+    kind = rows.schema["row"].dataType.simpleString()
+    out = rows.groupBy("slice").cogroup(scored.groupBy("of")).applyInArrow(
+        finish, f"row {kind}, n_best bigint, count_sum bigint")
+    return out.select("row.*", "n_best", "count_sum")
 
 
 def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,4 +213,5 @@ def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
     files = [os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     docs = table(spark, folder, "documents").select(F.col("doc_id").cast("long"), "text")
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
-    return align_tokens(docs, *files).select("doc_id", *COUNTS, digest.alias("groups_sha256"))
+    aligned = align_tokens(docs, *files).select("doc_id", *NUMBERS, digest.alias("groups_sha256"), "links")
+    return count_links(aligned).select("doc_id", *NUMBERS, "n_best", "count_sum", "groups_sha256")

@@ -28,18 +28,16 @@ def brute(texts):
     a, b = (os.path.join(os.environ["TOKENIZER_DIR"], f) for f in FILES)
     a, b = Tokenizer.from_file(a), SentencePieceProcessor(model_file=b)
     a.encode_special_tokens = True
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte = {chr(x): x for x in shown} | {chr(256 + i): x for i, x in enumerate(sorted({*range(256)} - {*shown}))}
+    of_a = lambda i: bytes(byte[c] for c in a.id_to_token(i))
+    of_b = lambda i: bytes([int(b.id_to_piece(i)[3:5], 16)]) if b.is_byte(i) else b.id_to_piece(i).replace("▁", " ").encode()
     every, links = [], []
     for text in texts:
-        whole = (" " + text).encode() if text else b""
-        x = a.encode(" " + text, add_special_tokens=False) if text else None
-        # Offsets of the tokenizer are in characters; where one is cut, its bytes come from the decoder's alphabet.
-        byte = {c: i for i, c in token_alignment_alphabet()}
-        x = spans([(i, bytes(byte[c] for c in a.id_to_token(i))) for i in x.ids]) if x else []
-        y = spans([(i, bytes([int(b.id_to_piece(i)[3:5], 16)]) if b.is_byte(i) else
-                    b.id_to_piece(i).replace("▁", " ").encode()) for i in b.encode(text or "")])
-        joined = b"".join(bytes([int(b.id_to_piece(i)[3:5], 16)]) if b.is_byte(i) else
-                          b.id_to_piece(i).replace("▁", " ").encode() for i, _, _ in y)
-        if joined != whole:
+        x = spans([(i, of_a(i)) for i in a.encode(" " + text, add_special_tokens=False).ids]) if text else []
+        ids = b.encode(text or "")
+        y = spans([(i, of_b(i)) for i in ids])
+        if text and b"".join(map(of_b, ids)) != (" " + text).encode():
             x, y = [], []
         every.append((x, y))
         links.append([(i, j) for i, s, e in x for j, t, f in y if s < f and t < e])
@@ -51,19 +49,8 @@ def brute(texts):
         cuts = sorted({e for *_, e in x} & {e for *_, e in y})
         groups = ";".join("|".join(",".join(str(i) for i, _, e in side if low < e <= high) for side in (x, y))
                           for low, high in zip([0, *cuts], cuts))
-        yield (len(x), len(y), len(cuts), len(pairs), sum(count[p] == highest[p[1]] for p in pairs),
-               sum(count[p] for p in pairs), groups)
-
-
-def token_alignment_alphabet():
-    """(byte, character) of the byte-level alphabet."""
-    free = 256
-    for b in range(256):
-        if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174:
-            yield b, chr(b)
-        else:
-            yield b, chr(free)
-            free += 1
+        yield (len(x), len(y), len(cuts), len(pairs), groups, sum(count[p] == highest[p[1]] for p in pairs),
+               sum(count[p] for p in pairs))
 
 
 def test_whole_texts_against_all_pairs(spark, monkeypatch):
@@ -76,13 +63,13 @@ def test_whole_texts_against_all_pairs(spark, monkeypatch):
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)] + [(None, "no id", 2)],
                                  "doc_id int, text string, groups int").repartition(3)
     files = [os.path.join(os.environ["TOKENIZER_DIR"], f) for f in FILES]
-    out = token_alignment.align_tokens(docs, *files)
-    assert out.columns == ["doc_id", *token_alignment.COUNTS, "groups"]
+    out = token_alignment.count_links(token_alignment.align_tokens(docs, *files))
+    assert out.columns == ["doc_id", *token_alignment.NUMBERS, "groups", "n_best", "count_sum"]
     got = {r.doc_id: tuple(r)[1:] for r in out.collect()}
     assert len(got) == len(texts) + 1
     for i, want in enumerate(brute([*texts, "no id"])):
         assert got[i if i < len(texts) else None] == want, repr([*texts, "no id"][i])
-    assert token_alignment.align_tokens(docs.limit(0), *files).count() == 0
+    assert token_alignment.count_links(token_alignment.align_tokens(docs.limit(0), *files)).count() == 0
 
 
 def test_registered_digests(spark, tmp_path):
@@ -90,5 +77,5 @@ def test_registered_digests(spark, tmp_path):
     spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").write.parquet(
         str(tmp_path / "documents.parquet"))
     got = {r.doc_id: tuple(r)[1:] for r in token_alignment.token_alignments(spark, str(tmp_path)).collect()}
-    (*numbers, groups), none = brute(texts)
-    assert got == {0: (*numbers, sha256(groups.encode()).hexdigest()), 1: none}
+    (*numbers, groups, best, total), _ = brute(texts)
+    assert got == {0: (*numbers, best, total, sha256(groups.encode()).hexdigest()), 1: (0,) * 6 + ("",)}
