@@ -161,6 +161,23 @@ def _pit_one(keys: DataFrame, pk: str, spine: DateSpine, versions: DataFrame, na
     )
 
 
+def pit_additions(existing: DataFrame, hub: DataFrame, pk: str, spine: DateSpine, satellites: dict[str, DataFrame],
+                  sat_ldts: str = "load_date", as_of: str = "as_of_date") -> DataFrame:
+    """What a stored PIT lacks: later days for the keys it has, and all days for keys that are new to the hub.
+
+    Stored rows stay right for as long as no satellite gains a version on or before the last stored day; keys
+    with such versions go to :func:`pit_incremental`.
+    """
+    # Every stored key has a row on every stored day.
+    last = existing.agg(F.max(as_of)).first()[0]
+    stored = existing.filter(F.col(as_of) == F.lit(last)).select(pk)
+    added = pit(hub.join(stored, pk, "left_anti"), pk, spine, satellites, sat_ldts, as_of)
+    gained = spine.after(last)
+    if not gained.size:
+        return added
+    return added.unionByName(pit(hub.join(stored, pk, "left_semi"), pk, gained, satellites, sat_ldts, as_of))
+
+
 def pit_incremental(
     existing: DataFrame | None,
     hub: DataFrame,
@@ -171,26 +188,20 @@ def pit_incremental(
     sat_ldts: str = "load_date",
     as_of: str = "as_of_date",
 ) -> DataFrame:
-    """Stored PIT brought up to date: keys touched by new versions (or new to the hub) are rebuilt.
+    """Stored PIT brought up to date, with the rows of ``changed_keys`` built anew.
 
-    ``changed_keys`` lists keys whose satellites gained versions in this run;
-    every other stored key keeps its rows, which stay correct because its
-    versions did not change, and gets the days that the spine has gained since.
-    The result equals a full rebuild.
+    ``changed_keys`` lists keys whose stored rows may have become wrong: their satellites gained versions on
+    stored days, or lost some.  Every other stored key keeps its rows.  The result equals a full rebuild.
     """
     if existing is None:
         return pit(hub, pk, spine, satellites, sat_ldts, as_of)
-    stored_keys = existing.select(pk).distinct()
-    new_keys = hub.select(pk).join(stored_keys, pk, "left_anti")
-    touched = new_keys if changed_keys is None else new_keys.unionByName(changed_keys.select(pk)).distinct()
-    rebuilt = pit(hub.join(touched, pk, "left_semi"), pk, spine, satellites, sat_ldts, as_of)
-    kept = existing.join(touched, pk, "left_anti")
-    last = existing.agg(F.max(as_of)).first()[0]
-    gained = spine.after(last)
-    if last is not None and gained.size:
-        later = pit(hub.join(touched, pk, "left_anti"), pk, gained, satellites, sat_ldts, as_of)
-        kept = kept.unionByName(later)
-    return kept.unionByName(rebuilt)
+    if changed_keys is None:
+        return existing.unionByName(pit_additions(existing, hub, pk, spine, satellites, sat_ldts, as_of))
+    changed = changed_keys.select(pk).distinct()
+    rest = hub.join(changed, pk, "left_anti")
+    added = pit_additions(existing, rest, pk, spine, satellites, sat_ldts, as_of)
+    rebuilt = pit(hub.join(changed, pk, "left_semi"), pk, spine, satellites, sat_ldts, as_of)
+    return existing.join(changed, pk, "left_anti").unionByName(added).unionByName(rebuilt)
 
 
 def resolve(pit_rows: DataFrame, sat: DataFrame, pk: str, pointer_ldts: str, columns: Sequence[str],

@@ -19,8 +19,8 @@ from hashvault.functions.hashing import hash_key, hashdiff, surrogate_key
 from hashvault.operators import quality as dq
 from hashvault.operators.common import latest_per_key, pick_per_key, row_positions, union_all
 from hashvault.operators.marts import scd2, versions_on_spine
-from hashvault.operators.temporal import GHOST_LDTS, asof_join, resolve
-from hashvault.plans import checks
+from hashvault.operators.temporal import GHOST_LDTS, DateSpine, asof_join, resolve
+from hashvault.plans import checks, corrections
 from hashvault.plans import stages as stg
 from hashvault.plans.warehouse import (
     ALL_MODELS, CUSTOMER_ATTRS, CUSTOMER_SAT, DEFAULT_SPINE, RAW_VAULT_MODELS, Warehouse, changed_rows,
@@ -33,6 +33,10 @@ from hashvault.sources.tables import TableStore, new_store_root
 CUT_OFF = dt.date(1995, 12, 31)
 # The load day the audit, listing and delete jobs look at.
 AUDIT_DAY = dt.date(1995, 6, 17)
+# First and last day of the loads that turn out to be faulty.
+FAULTY_LOADS = (dt.date(1995, 6, 1), dt.date(1995, 6, 30))
+# Customers without an order since this day have their personal data erased.
+RECENT_ORDERS_FROM = dt.date(1996, 1, 1)
 # New load dates used by the landing jobs.
 SNAPSHOT_LOAD = dt.date(1999, 1, 1)
 AMEND_LOAD = dt.date(1999, 1, 2)
@@ -427,6 +431,64 @@ def vault_resume_after_stop(spark, folder):
     return spark.createDataFrame(rows, "table_name string, row_count bigint, same_as_clean boolean")
 
 
+def vault_incremental_resume(spark, folder):
+    """Stop an incremental run after the raw vault; report what the next run, with nothing new landed, completes."""
+    full = _landing(spark, folder)
+    store = _store(spark, "incremental_resume")
+    Warehouse(spark, full.up_to(CUT_OFF), store).full_refresh()
+    Warehouse(spark, full, store).incremental_run(stop_after_raw_vault=True)
+    before = {n: store.read(n) for n in ALL_MODELS}
+    Warehouse(spark, full, store).incremental_run()
+    after = {n: store.read(n) for n in ALL_MODELS}
+    return corrections.differences(before, after, ALL_MODELS).select("table_name", "rows_added", "rows_removed")
+
+
+def _with_stored_landing(spark, folder, label) -> Warehouse:
+    """A full build over landing tables that are stored beside it and can be corrected."""
+    store = _store(spark, label)
+    wh = Warehouse(spark, corrections.stored_landing(store, _landing(spark, folder)), store)
+    wh.full_refresh()
+    return wh
+
+
+def vault_replace_loads(spark, folder):
+    """Withdraw a faulty month of deliveries from the warehouse and land it again; report what each step changes."""
+    wh = _with_stored_landing(spark, folder, "replace_loads")
+    ignore = ("updated_at", "type")
+    states = [{n: wh.read(n) for n in ALL_MODELS}]
+    removed = corrections.withdraw(wh, F.col("load_date").between(*map(F.lit, FAULTY_LOADS)))
+    states.append({n: wh.read(n) for n in ALL_MODELS})
+    corrections.deliver_late(wh, removed)
+    states.append({n: wh.read(n) for n in ALL_MODELS})
+    return union_all([
+        corrections.differences(a, b, ALL_MODELS, ignore).select(
+            F.lit(phase).alias("phase"), "table_name", "rows_removed", "rows_added", "rows_after")
+        for phase, a, b in zip(("withdraw", "redeliver"), states, states[1:])])
+
+
+def vault_erase_customers(spark, folder):
+    """Erase the personal data of customers without recent orders; report what that changes in every table."""
+    wh = _with_stored_landing(spark, folder, "erase_customers")
+    recent = wh.landing["src_orders"].filter(F.col("o_orderdate") >= F.lit(RECENT_ORDERS_FROM))
+    customers = wh.landing["src_customer"].select("c_custkey").distinct().join(
+        recent.select(F.col("o_custkey").alias("c_custkey")), "c_custkey", "left_anti")
+    names = ("src_customer", *ALL_MODELS)
+    before = {n: wh.read(n) for n in names}
+    corrections.erase_customers(wh, customers)
+    after = {n: wh.read(n) for n in names}
+    return corrections.differences(before, after, names, ("updated_at", "type"))
+
+
+def pit_customer_new_days(spark, folder):
+    """Rows that a PIT stored at the cut-off gains when later loads and snapshot days arrive."""
+    full, store = _landing(spark, folder), _store(spark, "pit_new_days")
+    until = DateSpine(DEFAULT_SPINE.start, CUT_OFF + dt.timedelta(days=1), DEFAULT_SPINE.step_days)
+    Warehouse(spark, full.up_to(CUT_OFF), store, spine=until).full_refresh(models=PIT_MODELS)
+    stored = store.version("pit_customer")
+    Warehouse(spark, full, store).incremental_run(models=PIT_MODELS)
+    return store.read_since("pit_customer", stored)
+
+
 # -- checks -----------------------------------------------------------------------------
 
 def dq_not_null(spark, folder):

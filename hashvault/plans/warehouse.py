@@ -6,9 +6,11 @@ spine together.  Every run rereads all landing rows (loads are replayable):
 * ``full_refresh`` rebuilds the 25 raw-vault tables, the spine, the PIT, the
   dimension and the fact, recording each finished table so a stopped build
   resumes where it stopped;
-* ``incremental_run`` appends what hubs, links and satellites lack, replaces
-  the PIT rows of touched keys, merges new and closing dimension versions on
-  ``customer_sk`` and merges new facts on ``order_sk``.
+* ``incremental_run`` appends what hubs, links and satellites lack, extends
+  the PIT, merges new and closing dimension versions on ``customer_sk`` and
+  merges new facts on ``order_sk``.  The PIT, dimension and fact each record
+  the versions of the tables they were made from, so a run that stopped before
+  them is completed by the next one, whether or not anything lands meanwhile.
 
 The three stages are persisted for the length of one run, because 17 models
 read the orders stage; the raw-vault tables are independent of each other and
@@ -18,6 +20,7 @@ are written from a small thread pool so their jobs overlap on the cluster.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import threading
 import uuid
 from collections.abc import Callable, Iterable
@@ -29,7 +32,7 @@ from pyspark.sql import functions as F
 
 from hashvault.operators.common import pick_per_key
 from hashvault.operators.marts import fact, scd2, versions_on_spine
-from hashvault.operators.temporal import DateSpine, pit, pit_incremental, resolve
+from hashvault.operators.temporal import DateSpine, pit, pit_additions, pit_incremental, resolve
 from hashvault.plans.models import RAW_VAULT_MODELS, build_model
 from hashvault.plans.stages import ORDERS_STAGE, raw_orders, stage, v_stg_inventory, v_stg_transactions
 from hashvault.sources.landing import Landing
@@ -53,6 +56,12 @@ FACT_COLUMNS = {
     "order_comment": "order_comment",
 }
 CUSTOMER_SAT = "sat_order_customer_details"
+# Stored tables that each mart is made from.
+MART_INPUTS = {
+    "pit_customer": ("hub_customer", CUSTOMER_SAT),
+    "dim_customer": (CUSTOMER_SAT,),
+    "fct_orders": ("sat_order_order_details", "link_customer_order", "dim_customer"),
+}
 
 
 class _Stages:
@@ -286,6 +295,8 @@ class Warehouse:
                 else:
                     rows = self.dim_full(self.read(CUSTOMER_SAT), self.read("pit_customer"))
                 self._replace(name, rows)
+                if name != "as_of_date":
+                    self._record_inputs(name)
                 self._mark(build, name)
 
             # The dimension reads the PIT only on the PIT route; otherwise the three are independent.
@@ -297,60 +308,81 @@ class Warehouse:
                 rows = self.fact_rows(self.read("sat_order_order_details"), self.read("link_customer_order"),
                                       self.read("dim_customer"))
                 self._replace("fct_orders", rows)
+                self._record_inputs("fct_orders")
                 self._mark(build, "fct_orders")
             self.store.write_marker(f"complete-{build}", self.run_time.isoformat())
         finally:
             self.release()
 
-    def incremental_run(self, models: Iterable[str] | None = None) -> None:
+    def incremental_run(self, models: Iterable[str] | None = None, stop_after_raw_vault: bool = False) -> None:
         """Bring stored tables up to date with all landing rows by appends and merges.
 
         ``models`` limits the run to the named tables; a table not stored yet is
-        built in full.
+        built in full.  A PIT, dimension or fact is worked on if its inputs have
+        changed since it was last finished, in this run or in one that stopped
+        on the way (``stop_after_raw_vault`` ends a run at such a point).
         """
         wanted = set(ALL_MODELS if models is None else models)
         try:
             raw = [n for n in RAW_VAULT_MODELS if n in wanted]
             st = self.stages(persist=_shares_stage(raw), models=raw)
             st.prepare(_stages_of(raw))
-            before = self.read(CUSTOMER_SAT)
-
-            grown = []
 
             def load(name: str) -> None:
                 existing = self.read(name)
                 rows = build_model(name, st, existing)
                 if existing is None or not rows.isEmpty():
                     self.store.append(name, rows)
-                    grown.append(name)
 
-            self._parallel([n for n in RAW_VAULT_MODELS if n in wanted], load)
+            self._parallel(raw, load)
             self.release()
+            if stop_after_raw_vault:
+                return
             days = self.read("as_of_date")
             gained = self.spine if days is None else self.spine.after(days.agg(F.max("as_of_date")).first()[0])
             if "as_of_date" in wanted and (days is None or gained.size):
                 self.store.append("as_of_date", gained.to_df(self.spark))
-                grown.append("as_of_date")
-            if not grown:  # nothing has landed since the last run: stored marts stay as they are
-                wanted = {n for n in wanted if not self.store.exists(n)}
-            sat = self.read(CUSTOMER_SAT)
-            if "pit_customer" in wanted:
-                changed = None
-                if before is not None:
-                    changed = sat.join(before, ["customer_pk", "load_date"], "left_anti").select(
-                        "customer_pk").distinct()
-                pit_new = pit_incremental(self.read("pit_customer"), self.read("hub_customer"), "customer_pk",
-                                          self.spine, {CUSTOMER_SAT: sat}, changed_keys=changed)
-                self._replace("pit_customer", pit_new)
-            if "dim_customer" in wanted:
-                self._merge_dim(sat)
-            if "fct_orders" in wanted:
-                self._merge_fact()
+            for name, refresh in (("pit_customer", self._extend_pit), ("dim_customer", self._merge_dim),
+                                  ("fct_orders", self._merge_fact)):
+                inputs = self._inputs_of(name)
+                if name in wanted and (not self.store.exists(name) or self._taken_in(name) != inputs):
+                    refresh()
+                    self._record_inputs(name, inputs)
         finally:
             self.release()
 
-    def _merge_dim(self, sat: DataFrame) -> None:
-        dim = self.read("dim_customer")
+    # -- what each mart has taken in -------------------------------------
+    def _inputs_of(self, mart: str) -> dict[str, str | None]:
+        """Present versions of the stored tables that a mart is made from, and the spine's last day."""
+        inputs = {n: self.store.version(n) for n in MART_INPUTS[mart]}
+        if mart == "dim_customer" and self.dim_route == "pit":
+            inputs["pit_customer"] = self.store.version("pit_customer")
+        return inputs if mart == "fct_orders" else inputs | {"spine": str(self.spine.last)}
+
+    def _taken_in(self, mart: str) -> dict[str, str | None]:
+        return json.loads(self.store.read_marker(f"inputs-{mart}") or "{}")
+
+    def _record_inputs(self, mart: str, inputs: dict[str, str | None] | None = None) -> None:
+        self.store.write_marker(f"inputs-{mart}", json.dumps(inputs or self._inputs_of(mart)))
+
+    def _extend_pit(self) -> None:
+        """Append what the PIT lacks; it is rewritten only if stored days have to change."""
+        stored, hub, sat = self.read("pit_customer"), self.read("hub_customer"), self.read(CUSTOMER_SAT)
+        if stored is None:
+            self.store.append("pit_customer", self.pit_rows(hub, sat))
+            return
+        taken = self._taken_in("pit_customer").get(CUSTOMER_SAT)
+        late = self.store.read_since(CUSTOMER_SAT, taken) if taken else None
+        last_day = stored.agg(F.max("as_of_date")).first()[0]
+        late = (sat if late is None else late).filter(F.col("load_date") <= F.lit(last_day))
+        args = hub, "customer_pk", self.spine, {CUSTOMER_SAT: sat}
+        if late.isEmpty():
+            self.store.append("pit_customer", pit_additions(stored, *args))
+        else:
+            self.store.overwrite("pit_customer", pit_incremental(stored, *args, changed_keys=late))
+
+    def _merge_dim(self) -> None:
+        dim, sat = self.read("dim_customer"), self.read(CUSTOMER_SAT)
         if dim is None:
             self.store.append("dim_customer", self.dim_full(sat, self.read("pit_customer")))
             return

@@ -160,6 +160,20 @@ class TableStore:
         paths = self._batches(name, gens[-1])
         return self.spark.read.parquet(paths[-1])
 
+    def version(self, name: str) -> str | None:
+        """What identifies the table's present rows: its generation and last batch."""
+        gens = self._generations(name)
+        return self._batches(name, gens[-1])[-1].removeprefix(self._table(name) + "/") if gens else None
+
+    def read_since(self, name: str, version: str) -> DataFrame | None:
+        """The rows appended after that version; None if the table was replaced meanwhile."""
+        gen, batch = version.split("/")
+        gens = self._generations(name)
+        if not gens or f"g{gens[-1]:06d}" != gen:
+            return None
+        paths = [p for p in self._batches(name, gens[-1]) if p.rsplit("/", 1)[1] > batch]
+        return self.spark.read.parquet(*paths) if paths else self.read(name).limit(0)
+
     # -- writes ---------------------------------------------------------
     def _write_batch(self, df: DataFrame, path: str, partition_by: Sequence[str] | None) -> None:
         writer = df.write.mode("errorifexists")
