@@ -149,10 +149,16 @@ def satellite_candidates(
     eff: str = "effective_from",
     ldts: str = "load_date",
     record_source: str = "record_source",
+    deal_by_key: bool = False,
 ) -> DataFrame:
-    """One row per (key, load date): the lowest (hashdiff, effective date, payload), NULLs last."""
+    """One row per (key, load date): the lowest (hashdiff, effective date, payload), NULLs last.
+
+    ``deal_by_key`` is for keys with few rows each, where reducing them ahead of the shuffle saves nothing: rows are
+    dealt by key once, and all later steps of a satellite keep that partitioning.
+    """
     out_cols = [pk, hashdiff, *payload, eff, ldts, record_source]
-    rows = df.select(*out_cols).filter(F.col(pk).isNotNull()).distinct()
+    rows = df.select(*out_cols).filter(F.col(pk).isNotNull())
+    rows = rows.repartition(pk) if deal_by_key else rows.distinct()
     return pick_per_key(rows, [pk, ldts], [hashdiff, eff, *payload]).select(*out_cols)
 
 
@@ -165,6 +171,7 @@ def satellite(
     ldts: str = "load_date",
     record_source: str = "record_source",
     existing: DataFrame | None = None,
+    deal_by_key: bool = False,
 ) -> DataFrame:
     """A version each time a key's hashdiff changes, in load-date order.
 
@@ -172,7 +179,7 @@ def satellite(
     key's latest stored load date count, and the first of them is compared
     with that stored version's hashdiff.
     """
-    cands = satellite_candidates(df, pk, hashdiff, payload, eff, ldts, record_source)
+    cands = satellite_candidates(df, pk, hashdiff, payload, eff, ldts, record_source, deal_by_key)
     out_cols = cands.columns
     seed = None
     if existing is not None:

@@ -40,6 +40,8 @@ class SatSpec:
     payload: tuple[str, ...]
     stage: str
     required: tuple[str, ...] = ()
+    # The key has only a few staged rows, so they are dealt by key once.
+    deal_by_key: bool = False
 
 
 @dataclass(frozen=True)
@@ -99,7 +101,7 @@ SATELLITES: dict[str, SatSpec] = {
     "sat_order_lineitem_details": SatSpec(
         "lineitem_pk", "lineitem_hashdiff",
         ("commitdate", "discount", "extendedprice", "line_comment", "quantity", "receiptdate", "returnflag",
-         "shipdate", "shipinstruct", "shipmode", "tax"), "orders", ("orderkey", "linenumber")),
+         "shipdate", "shipinstruct", "shipmode", "tax"), "orders", ("orderkey", "linenumber"), deal_by_key=True),
     "sat_inv_inventory_details": SatSpec(
         "inventory_pk", "inventory_hashdiff", ("availqty", "supplycost", "part_supply_comment"), "inventory"),
     "sat_inv_part_details": SatSpec(
@@ -148,7 +150,8 @@ def build_model(name: str, stages: dict[str, DataFrame], existing: DataFrame | N
     if name in SATELLITES:
         spec = SATELLITES[name]
         df = _required(stages[spec.stage], spec.required)
-        return satellite(df, spec.pk, spec.hashdiff, list(spec.payload), existing=existing)
+        return satellite(df, spec.pk, spec.hashdiff, list(spec.payload), existing=existing,
+                         deal_by_key=spec.deal_by_key)
     if name in T_LINKS:
         spec = T_LINKS[name]
         return transactional_link(stages[spec.stage], spec.pk, list(spec.fks), list(spec.payload),

@@ -26,6 +26,7 @@ from hashvault.plans.warehouse import (
     ALL_MODELS, CUSTOMER_ATTRS, CUSTOMER_SAT, DEFAULT_SPINE, RAW_VAULT_MODELS, Warehouse, changed_rows,
 )
 from hashvault.sources import landing as land
+from hashvault.sources.keyed import KeyedTable
 from hashvault.sources.landing import LANDING_TABLES, Landing
 from hashvault.sources.tables import TableStore, new_store_root
 
@@ -704,10 +705,9 @@ def append_landing_batch(spark, folder):
 def merge_upsert_orders(spark, folder):
     """Current orders at the cut-off, upserted with the latest later deliveries."""
     o = _landing(spark, folder)["src_orders"]
-    store = _store(spark, "upsert")
-    store.append("orders_current", latest_per_key(o.filter(F.col("load_date") <= F.lit(CUT_OFF)), ["o_orderkey"]))
-    source = latest_per_key(o.filter(F.col("load_date") > F.lit(CUT_OFF)), ["o_orderkey"])
-    return store.merge("orders_current", source, "o_orderkey")
+    current = KeyedTable(spark, new_store_root(spark, "orders_current"), "o_orderkey")
+    current.create(latest_per_key(o.filter(F.col("load_date") <= F.lit(CUT_OFF)), ["o_orderkey"]))
+    return current.merge(latest_per_key(o.filter(F.col("load_date") > F.lit(CUT_OFF)), ["o_orderkey"]))
 
 
 def _customer_summary(rows: DataFrame) -> DataFrame:
@@ -720,8 +720,7 @@ def _customer_summary(rows: DataFrame) -> DataFrame:
 def merge_update_columns(spark, folder):
     """Customer summary at the cut-off, merged with later deliveries updating only balance and last seen."""
     c = _landing(spark, folder)["src_customer"]
-    store = _store(spark, "merge_columns")
-    store.append("customer_summary", _customer_summary(c.filter(F.col("load_date") <= F.lit(CUT_OFF))))
-    source = _customer_summary(c.filter(F.col("load_date") > F.lit(CUT_OFF)))
-    return store.merge("customer_summary", source, "c_custkey", update_columns=["c_acctbal", "last_seen"])
+    summary = KeyedTable(spark, new_store_root(spark, "customer_summary"), "c_custkey")
+    summary.create(_customer_summary(c.filter(F.col("load_date") <= F.lit(CUT_OFF))))
+    return summary.merge(_customer_summary(c.filter(F.col("load_date") > F.lit(CUT_OFF))), ["c_acctbal", "last_seen"])
 

@@ -294,7 +294,10 @@ class Warehouse:
                     rows = self.pit_rows(self.read("hub_customer"), self.read(CUSTOMER_SAT))
                 else:
                     rows = self.dim_full(self.read(CUSTOMER_SAT), self.read("pit_customer"))
-                self._replace(name, rows)
+                if name == "dim_customer":
+                    self.store.merge(name, rows, "customer_sk", into_empty=True)
+                else:
+                    self._replace(name, rows)
                 if name != "as_of_date":
                     self._record_inputs(name)
                 self._mark(build, name)
@@ -307,7 +310,7 @@ class Warehouse:
             if "fct_orders" in wanted and not self._done(build, "fct_orders"):
                 rows = self.fact_rows(self.read("sat_order_order_details"), self.read("link_customer_order"),
                                       self.read("dim_customer"))
-                self._replace("fct_orders", rows)
+                self.store.merge("fct_orders", rows, "order_sk", unique_source=False, into_empty=True)
                 self._record_inputs("fct_orders")
                 self._mark(build, "fct_orders")
             self.store.write_marker(f"complete-{build}", self.run_time.isoformat())

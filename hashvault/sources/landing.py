@@ -88,13 +88,12 @@ def read_landing(spark: SparkSession, path: str, name: str, check: bool = True)
 class Landing:
     """The eight landing tables found in one folder as ``<name>.parquet``."""
 
-    def __init__(self, spark: SparkSession, folder: str, check: bool = False,
+    def __init__(self, spark: SparkSession, folder: str, check: bool = True,
                  frames: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/") if folder else folder
         self.check = check
         self._frames: dict[str, DataFrame] = dict(frames or {})
-        self._facts: dict[str, object] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -104,12 +103,6 @@ class Landing:
             self._frames[name] = read_landing(self.spark, self.path(name), name, self.check)
         return self._frames[name]
 
-    def remember(self, fact: str, compute):
-        """A fact about these landing tables (such as a proven size bound), computed once."""
-        if fact not in self._facts:
-            self._facts[fact] = compute()
-        return self._facts[fact]
-
     def up_to(self, last_load: dt.date | str) -> Landing:
         """The landing tables as they stood after the load of ``last_load``."""
         d = F.lit(last_load).cast("date")

@@ -145,12 +145,7 @@ class TableStore:
         gens = self._generations(name)
         if not gens:
             return None
-        paths = self._batches(name, gens[-1])
-        frames = [self.spark.read.parquet(p) for p in paths]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f, allowMissingColumns=False)
-        return out
+        return self.spark.read.parquet(*self._batches(name, gens[-1]))
 
     def read_last_batch(self, name: str) -> DataFrame | None:
         """Only the newest batch of the current generation: the rows of the last append."""
@@ -195,25 +190,39 @@ class TableStore:
         return self.read(name)
 
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame:
-        """Add rows as a new batch of the current generation (a first append creates the table)."""
+        """Add rows as a new batch of the current generation (a first append creates the table).
+
+        All batches are read in one scan, so they get the columns and types of the first.
+        """
         gens = self._generations(name)
         if not gens:
             return self.overwrite(name, df, partition_by)
+        stored = self.read_last_batch(name).schema
+        if set(stored.names) != set(df.columns):
+            raise ValueError(f"{name} has the columns {stored.names}, not {df.columns}")
+        df = df.select(*(F.col(f.name).cast(f.dataType) for f in stored))
         gdir = f"{self._table(name)}/g{gens[-1]:06d}"
         used = [int(_BATCH.match(c).group(1)) for c in self.fs.children(gdir) if _BATCH.match(c)]
         nxt = max(used) + 1
         self._write_batch(df, f"{gdir}/b{nxt:06d}", partition_by)
         return self.read(name)
 
-    def merge(self, name: str, source: DataFrame, key: Sequence[str] | str,
-              update_columns: Sequence[str] | None = None, unique_source: bool = True) -> DataFrame:
-        """Upsert ``source`` on ``key``; see :func:`merge_frames`."""
-        target = self.read(name)
-        if target is None:
+    def merge(self, name: str, source: DataFrame, key: Sequence[str] | str, update_columns: Sequence[str] | None = None,
+              unique_source: bool = True, into_empty: bool = False) -> DataFrame:
+        """Upsert ``source``, which is computed once, on ``key``; see :func:`merge_frames`.
+
+        ``into_empty`` starts from an empty table, as a rebuild does.
+        """
+        target = None if into_empty else self.read(name)
+        source = source.persist()
+        try:
+            if target is not None:
+                return self.overwrite(name, merge_frames(target, source, key, update_columns, unique_source))
             if unique_source:
                 validate_merge_source(source, key)
             return self.overwrite(name, source)
-        return self.overwrite(name, merge_frames(target, source, key, update_columns, unique_source))
+        finally:
+            source.unpersist()
 
     def delete_where(self, name: str, cond: Column) -> DataFrame:
         """Drop the rows where ``cond`` is true; rows where it is NULL stay."""
