@@ -1,18 +1,21 @@
 """Near-duplicate documents: a Jaccard join of word-shingle sets with partition-and-enumerate signatures.
 
 Two sets with at least three quarters of their union in common differ in few elements for their size.  The
-domain of shingles is cut into parts, more of them than the differences can spoil, so two such sets have
-equal content in some part; that content is their signature.  The number of parts depends on the size, so
-sets carry signatures for their own size band and the next, where sets of similar size meet.
+domain of shingles is cut into so many parts that one of them holds a single difference at most.  Each part
+is cut into four again, and a set has a signature for every three of the four: the one with the difference
+is left out of one of them, so two similar sets share a signature.  The number of parts depends on the size,
+so sets carry signatures for their own size band and the next, where sets of similar size meet.
 
 What keeps the work in proportion to the input:
 
 * Documents with equal sets are one class from the start, however many there are.
 * A class whose smallest shingle hashes (a uniform sample) hardly occur in other classes can't have a
-  partner and gets no signatures.  A pair exactly at the limit slips through with a chance below 1e-7.
-* Sets that share a signature are compared with a few pivots of their bucket, not with each other.  Once
-  the bucket is one component it is done; otherwise the next round takes more pivots, until every pair of a
-  bucket is in one component or has been compared.  No bucket is capped.
+  partner.  A pair exactly at the limit slips through with a chance below 1e-7.  Of the others, a class
+  needs three quarters of its shingles in other classes too.
+* Sets that share a signature are compared with the one that meets most others, the pivot.  Two others of them can only
+  form a new link if one is too far from the pivot.  They then depart from it in the same shingles, half of
+  those of either set, so they are looked for by the rarest half.  A large group of copies with edits of
+  their own is settled this way without comparing its members with each other.  No bucket is capped.
 
 Defined cases: a document with fewer than five words has its whole word sequence as its only shingle; one
 without words is alone; rows with equal doc_id count as linked; a row without doc_id has no component.
@@ -24,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashvault.llm import words
@@ -33,6 +36,7 @@ from hashvault.llm.scratch import stored, table
 SHINGLE = 5
 SKETCH = 40
 BAND = np.log(4 / 3)
+COMMON = np.uint64(1 << 58)  # shingles of several sets have numbers from here on
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -82,28 +86,44 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For both size bands of each set: a hash of its content in every part that isn't empty."""
+    """For both size bands of each set: a hash of its content in three quarters of every part.
+
+    Content with a shingle that no other set has is left out, as is content without any shingle.
+    """
     for batch in (b.slice(i, 500) for b in batches for i in range(0, b.num_rows, 500)):
         size, node = batch.column("n").to_numpy(), batch.column("node").to_numpy()
         value = batch.column("shingles").flatten().to_numpy().view(np.uint64)
         row = np.repeat(np.arange(len(size)), size)
+        own = value < COMMON
+        content = words.mix(value * words.MIX2)
         # In a small set every shingle is a part of its own.  Similar sets differ in a quarter of them at most,
-        # so their smallest quarter and one more must meet.
-        few = words.ragged(np.zeros(len(size), np.int64), size) <= size[row] // 4
+        # so their rarest quarter and one more must meet.
+        few = (words.ragged(np.zeros(len(size), np.int64), size) <= size[row] // 4) & ~own
         for up in (0, 1):
             band = np.floor(np.log(size) / BAND) + up
             largest = np.exp(BAND * (band + 1))
-            parts = np.where(largest < 64, 2.0 ** 40, np.floor(0.11 * largest) + 40).astype(np.uint64)[row]
-            part = words.mix(value ^ words.MIX2) % parts
-            used = np.flatnonzero(few | (largest[row] >= 64))
-            order = used[np.lexsort((part[used], row[used]))]
-            r, p = row[order], part[order]
-            start = np.flatnonzero(np.concatenate([[True], (r[1:] != r[:-1]) | (p[1:] != p[:-1])])[:len(r)])
-            content = np.add.reduceat(words.mix(value[order] * words.MIX2), start) if len(r) else value
-            signature = words.mix(words.mix(content + p[start]) ^ band.astype(np.uint64)[r[start]])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(signature.view(np.int64)), pa.array(node[r[start]]), pa.array(size[r[start]])],
-                ["signature", "node", "n"])
+            small = largest < 64
+            label = words.mix(band.astype(np.uint64) + words.MIX)
+            at = np.flatnonzero(few & small[row])
+            found = [(words.mix(content[at] ^ label[row[at]]), row[at])]
+            # Sets of the band differ in 2/7 of the largest size at most; four more parts make up for empty ones.
+            parts = (np.floor(largest / 7) + 5).astype(np.uint64)[row]
+            at = np.flatnonzero(~small[row])
+            spot = words.mix(value[at] ^ words.MIX2)
+            part, quarter = spot % parts[at], (spot >> np.uint64(40)) % np.uint64(4)
+            order = np.lexsort((part, row[at]))
+            at, part, quarter = at[order], part[order], quarter[order]
+            r = row[at]
+            start = np.flatnonzero(np.concatenate([[True], (r[1:] != r[:-1]) | (part[1:] != part[:-1])])[:len(r)])
+            for left_out in range(4 if len(at) else 0):
+                used = quarter != left_out
+                total = np.add.reduceat(np.where(used, content[at], np.uint64(0)), start)
+                fit = (np.add.reduceat(used, start, dtype=np.int64) > 0) & (
+                    np.add.reduceat(used & own[at], start, dtype=np.int64) == 0)
+                place = part[start] * np.uint64(4) + np.uint64(left_out)
+                found.append((words.mix(words.mix(total + place) ^ label[r[start]])[fit], r[start][fit]))
+            signature, r = (np.concatenate(x) for x in zip(*found))
+            yield pa.RecordBatch.from_arrays([pa.array(signature.view(np.int64)), pa.array(node[r])], ["signature", "node"])
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -129,58 +149,84 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
-def _alike(shared: Column, n1: Column, n2: Column) -> Column:
-    """Whether sketches with so many common hashes can belong to similar sets.
+def _by_rarity(sets: DataFrame) -> DataFrame:
+    """Sets with three quarters of their shingles in others too, as (node, n, own, shingles).
 
-    Sketches of small sets are whole.  Of the 40 smallest hashes in the union of two similar sets, fewer than
-    11 are shared with a chance below 1e-10.
+    Shingles become numbers that sort by the power of two of how many sets have them; ``own`` counts those
+    that only this set has.
     """
-    whole = 100 * shared >= 75 * (n1 + n2 - shared)
-    return F.when(F.greatest(n1, n2) <= SKETCH, whole).otherwise(shared >= 11)
+    each = sets.select("node", "n", F.explode("shingles").alias("value"))
+    common = each.groupBy("value").agg(F.count("*").alias("c")).filter("c > 1")
+    level = F.coalesce(F.least(F.floor(F.log2("c")), F.lit(31)), F.lit(0)).cast("long")
+    number = F.shiftleft(level, 58).bitwiseOR(F.shiftrightunsigned("value", 6))
+    ranked = each.join(common, "value", "left").groupBy("node", "n").agg(
+        F.count(F.when(F.col("c").isNull(), 1)).alias("own"), F.sort_array(F.collect_list(number)).alias("shingles"))
+    return ranked.filter("4 * own <= n")
+
+
+def _apart(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each pair (node, pivot) with the sizes n1 and n2 and the shingles that only one of both has, rarest first."""
+    one = sets.select("node", F.col("n").alias("n1"), F.col("shingles").alias("s1"))
+    other = sets.select(F.col("node").alias("pivot"), F.col("n").alias("n2"), F.col("shingles").alias("s2"))
+    only = F.concat(F.array_except("s1", "s2"), F.array_except("s2", "s1"))
+    return pairs.join(one, "node").join(other, "pivot").select("node", "pivot", "n1", "n2", F.sort_array(only).alias("apart"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (node, pivot) whose sets are similar enough; whole sets travel only where the sketches agree."""
-    def joined(pairs: DataFrame, shingles: Column) -> DataFrame:
-        one = sets.select("node", F.col("n").alias("n1"), shingles.alias("s1"))
-        other = sets.select(F.col("node").alias("pivot"), F.col("n").alias("n2"), shingles.alias("s2"))
-        return pairs.join(one, "node").join(other, "pivot")
+SIMILAR = "7 * size(apart) <= n1 + n2"  # the same as: three quarters of the union are shared
 
-    both = F.size(F.array_intersect("s1", "s2"))
-    close = joined(pairs, F.slice("shingles", 1, SKETCH)).filter(
-        _alike(both, F.col("n1"), F.col("n2"))).select("node", "pivot")
-    return joined(stored(close, "close-pairs"), F.col("shingles")).filter(
-        100 * both >= 75 * (F.col("n1") + F.col("n2") - both)).select("node", "pivot")
+
+def _near_pivots(members: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Compare the sets of each signature with its pivot, the one that meets most others in all its signatures.
+
+    Returns (signature, node, pivot), and of each pair (node, pivot) whether it is linked and the rare shingles
+    that set it apart: those by which it can be found (``rank`` below ``sought``) or find others (below ``seeks``).
+    """
+    typical = members.groupBy("node").agg(F.sum("c").alias("met"))
+    pivots = members.join(typical, "node").groupBy("signature").agg(F.max(F.struct("met", "node")).alias("p"))
+    met = stored(members.select("signature", "node").join(pivots.select("signature", F.col("p.node").alias("pivot")), "signature")
+                 .filter("node != pivot"), "buckets")
+    pairs = _apart(met.select("node", "pivot").distinct(), sets)
+    # With d shingles apart from the pivot, a similar set that is too far from it shares more than
+    # (d + (n2 - n1) / 7) / 2 of them, and with a set that is too far itself, at least (d - (n1 + n2) / 7) / 2.
+    size = F.size("apart")
+    sought = size - F.floor((7 * size + F.col("n2") - F.col("n1")) / 14)
+    seeks = size + 1 - F.greatest(F.lit(1), F.ceil((7 * size - F.col("n1") - F.col("n2")) / 14))
+    linked = F.expr(SIMILAR)
+    pairs = pairs.select("node", "pivot", F.col("n1").alias("n"), size.alias("far"), linked.alias("linked"), sought.cast("int").alias("sought"),
+                         F.when(linked, 0).otherwise(seeks).cast("int").alias("seeks"), "apart")
+    return met, stored(pairs.withColumn("apart", F.slice("apart", 1, F.greatest("sought", "seeks"))), "near-pivots")
 
 
 def _linked(sets: DataFrame) -> DataFrame:
     """(node, root) of every set that is similar to another."""
-    signed = sets.select("node", "n", "shingles").mapInArrow(_signatures, "signature long, node long, n long")
-    signed = stored(signed, "signatures")
-    common = signed.groupBy("signature").agg(F.count("*").alias("c")).filter("c > 1").select("signature")
-    members = stored(signed.join(common, "signature").withColumn("root", F.col("node")), "buckets")
-    links = stored(members.select("node", F.col("node").alias("pivot")).limit(0), "links")
-    roots = links.select("node", F.col("pivot").alias("root"))
-    pivots_each = 1
-    while members.take(1):
-        pivots = members.groupBy("signature", F.pmod(F.xxhash64("node"), F.lit(pivots_each)).alias("lot")).agg(
-            F.min(F.struct("node", "n", "root")).alias("pivot"))
-        met = members.join(pivots, "signature")
-        pairs = met.filter("root != pivot.root AND 4 * n >= 3 * pivot.n AND 4 * pivot.n >= 3 * n").select(
-            "node", F.col("pivot.node").alias("pivot")).distinct()
-        found = stored(_verified(pairs, sets), "links")
-        if found.take(1):
-            links = links.union(found)
-            roots = components(links)
-        # Pivots have met their whole bucket; buckets of one component are done.
-        rest = (members.drop("root").join(pivots.select("signature", F.col("pivot.node").alias("node")),
-                                          ["signature", "node"], "left_anti")
-                .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-        open_ = rest.groupBy("signature").agg(F.min("root").alias("x"), F.max("root").alias("y")).filter("x != y")
-        members = stored(rest.join(open_.select("signature"), "signature").select(
-            "signature", "node", "n", "root"), "buckets")
-        pivots_each *= 16
-    return roots
+    signed = stored(sets.select("node", "n", "shingles").mapInArrow(_signatures, "signature long, node long"), "signatures")
+    common = signed.groupBy("signature").agg(F.count("*").alias("c")).filter("c > 1")
+    met, near = _near_pivots(signed.join(common, "signature"), sets)
+    links = near.filter("linked").select("node", "pivot")
+    roots = components(links)
+
+    def rooted(rows: DataFrame) -> DataFrame:
+        return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+    # Buckets whose sets are one component are done.
+    open_ = rooted(met).groupBy("signature", "pivot").agg(F.min("root").alias("x"), F.max("root").alias("y")).filter("x != y")
+    around = met.join(open_.select("signature"), "signature", "left_semi").select("node", "pivot").distinct()
+    place = F.struct("root", "n", "own", "far", F.col("rank").cast("long").alias("rank"))
+    traits = stored(
+        rooted(near.join(around, ["node", "pivot"], "left_semi").join(sets.select("node", "own"), "node"))
+        .select("*", F.posexplode("apart").alias("rank", "trait")).filter(F.col("trait") >= int(COMMON))
+        .select("pivot", "trait", "node", place.alias("a"), F.expr("rank < sought").alias("sought"),
+                F.expr("rank < seeks").alias("seeks")), "traits")
+    seeking = traits.filter("seeks").select("pivot", "trait", F.col("node").alias("other"), F.col("a").alias("b"))
+    # Two sets differ at least in what only they have, and as much as their distances from the pivot do.  They
+    # share no more traits than follow the first one they share, which must suffice to make them similar.
+    candidates = traits.filter("sought").join(seeking, ["pivot", "trait"]).filter(
+        "a.root != b.root AND 7 * (a.own + b.own) <= a.n + b.n AND 7 * abs(a.far - b.far) <= a.n + b.n AND "
+        "14 * least(a.far - a.rank, b.far - b.rank) >= 7 * (a.far + b.far) - a.n - b.n")
+    pairs = stored(candidates.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("pivot"))
+                   .distinct(), "candidates")
+    more = stored(_apart(pairs, sets).filter(SIMILAR).select("node", "pivot"), "links")
+    return components(links.union(more)) if more.take(1) else roots
 
 
 def similar_groups(docs: DataFrame) -> DataFrame:
@@ -199,7 +245,7 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     sets = stored(docs.join(chosen, F.col("doc_id") == F.col("node")).select("node", "a", "text").mapInArrow(
         _sets, "node long, n long, shingles array<long>"), "sets")
 
-    roots = _linked(sets)
+    roots = _linked(stored(_by_rarity(sets), "sets-by-rarity"))
     named = classes.join(roots, "node", "left").select("a", "b", F.coalesce("root", "node").alias("root"))
     return (measured.drop("low").join(named, ["a", "b"], "left")
             .select("doc_id", F.col("n").alias("n_shingles"),
