@@ -33,6 +33,9 @@ BYTE = np.arange(256)
 ORDINARY = np.array([[3, 12], [0, .03], [0, .05], [0, .25], [0, .2], [0, .3], [0, .1], [0, .4]], np.float32).T
 UPPER, DIGIT, CHARACTER = (BYTE >= 65) & (BYTE <= 90), (BYTE >= 48) & (BYTE <= 57), (BYTE & 0xC0) != 0x80
 
+#: Trees of the forest, and rows that each of them is grown on.
+TREES, TREE_ROWS = 100, 256
+
 
 def _again(row: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each entry: equal to another of its row; equal to an earlier one of its row."""
@@ -85,9 +88,9 @@ def base_failed(counts: np.ndarray) -> np.ndarray:
 
 
 class IsolationForest:
-    """Random splits of small samples; ``depth`` gives the mean path length of each row."""
+    """Random splits of small samples; ``depth`` gives the mean path length of each row to a thousandth."""
 
-    def __init__(self, rows: np.ndarray, trees: int = 100, sample: int = 256, seed: int = 7):
+    def __init__(self, rows: np.ndarray, trees: int = TREES, sample: int = TREE_ROWS, seed: int = 7):
         rng = np.random.default_rng(seed)
         self.trees = []
         for _ in range(trees):
@@ -121,24 +124,21 @@ class IsolationForest:
                 low = rows[inner, feature[node]] <= cut[node]
                 at[inner] = np.where(low, left[node], right[node])
             total += length[at]
-        return total / max(1, len(self.trees))
+        return np.round(total / max(1, len(self.trees)), 3)
 
 
 class QualityModel:
     """The forest and the least path length of a kept text."""
 
-    def __init__(self, shares: np.ndarray, good: np.ndarray):
-        """Grown on two thirds of the rows; the threshold comes from the rest."""
-        test = np.arange(len(good)) % 3 == 0
-        self.forest, self.least = None, 0.0
-        if (~test).sum() >= 2 and (good & test).any() and (~good & test).any():
-            self.forest = IsolationForest(shares[~test])
-            depth = self.forest.depth(shares)
-            kept, bad = np.sort(depth[good & test]), np.sort(depth[~good & test])
-            cuts = np.unique(np.concatenate([kept, bad]))
+    def __init__(self, forest: IsolationForest | None = None):
+        self.forest, self.least = forest, 0.0
+
+    def separate(self, depth: np.ndarray, good: np.ndarray, bad: np.ndarray) -> None:
+        """Set the threshold from the numbers of good and bad texts at each path length, in rising order."""
+        if good.sum() and bad.sum():
             # A good text that is lost weighs as much as a bad one that stays, whatever their numbers.
-            gain = np.searchsorted(bad, cuts) / len(bad) - np.searchsorted(kept, cuts) / len(kept)
-            self.least = float(cuts[np.argmax(gain)])
+            gain = (np.cumsum(bad) - bad) / bad.sum() - (np.cumsum(good) - good) / good.sum()
+            self.least = float(depth[np.argmax(gain)])
 
     def judge(self, shares: np.ndarray) -> np.ndarray:
         return self.forest.depth(shares) if self.forest else np.zeros(len(shares))
@@ -158,13 +158,33 @@ def measure(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
-def fit(measured: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> QualityModel:
-    """A model from at most max_rows labelled documents, chosen by a hash of their id."""
-    known = labels.filter("quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("good"))
-    rows = (measured.filter("n_words >= 50 AND 2 * n_repeat_words <= n_words").join(known, "doc_id")
-            .orderBy(F.xxhash64("doc_id"), "doc_id").select("shares", "good").limit(max_rows).toPandas())
-    shares = np.stack(rows["shares"]) if len(rows) else np.zeros((0, 1))
-    return QualityModel(shares.astype(np.float32), rows["good"].to_numpy() == 1)
+def fit(measured: DataFrame, labels: DataFrame) -> QualityModel:
+    """A model from all labelled documents that pass the fixed rules.
+
+    An isolation forest consists of trees over a few hundred rows each; their rows are drawn by a hash of the id from two
+    thirds of the documents.  The threshold counts every document of the other third.  The driver gets the trees' rows
+    and one row for each path length, of which there are some thousands at most.
+    """
+    known = labels.filter("quality IS NOT NULL").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
+    drawn = F.xxhash64("doc_id")
+    rows = stored(measured.filter("n_words >= 50 AND 2 * n_repeat_words <= n_words").join(known, "doc_id").select(
+        "doc_id", drawn.alias("drawn"), (F.pmod(drawn, F.lit(3)) == 0).alias("test"), "shares", "good"), "labelled-rules")
+    grown = rows.filter("NOT test").orderBy("drawn", "doc_id").select("shares").limit(TREES * TREE_ROWS).toPandas()
+    kinds = rows.filter("test").select("good").distinct().count()
+    if len(grown) < 2 or kinds < 2:
+        return QualityModel()
+    model = QualityModel(IsolationForest(np.stack(grown["shares"]).astype(np.float32)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                shares = pc.list_flatten(batch.column("shares")).to_numpy().reshape(batch.num_rows, -1)
+                yield pa.RecordBatch.from_arrays([pa.array(model.judge(shares)), batch.column("good")], ["depth", "good"])
+
+    found = rows.filter("test").select("shares", "good").mapInArrow(run, "depth double, good boolean").groupBy("depth").agg(
+        F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).orderBy("depth").toPandas()
+    model.separate(*(found[c].to_numpy() for c in ("depth", "good", "bad")))
+    return model
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

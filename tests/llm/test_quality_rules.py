@@ -58,3 +58,19 @@ def test_an_outlier_has_a_short_path():
     forest = rules.IsolationForest(data)
     depth = forest.depth(np.array([[0, 0, 0], [8, 8, 8]], float))
     assert depth[1] < depth[0] - 2
+
+
+def test_the_threshold_counts_every_labelled_text(spark, monkeypatch):
+    """Made-up texts: far more than the trees are grown on, and of those held out every one is counted."""
+    monkeypatch.setattr(rules, "TREES", 2)
+    monkeypatch.setattr(rules, "TREE_ROWS", 8)
+    rows = made_up_rows(spark)
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows[:150]], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, q) for i, _, q in rows[:150]], "doc_id long, quality int")
+    counted = []
+    separate = rules.QualityModel.separate
+    monkeypatch.setattr(rules.QualityModel, "separate",
+                        lambda self, depth, good, bad: (counted.append(good.sum() + bad.sum()), separate(self, depth, good, bad)))
+    rules.fit(rules.measure(docs), labels)
+    held_out = docs.selectExpr("pmod(xxhash64(doc_id), 3) = 0 AS test").filter("test").count()
+    assert counted == [held_out] and held_out > 2 * 8
