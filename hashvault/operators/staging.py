@@ -8,7 +8,7 @@ Catalyst prunes the hashes no consumer reads.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +34,18 @@ class StageSpec:
     hashdiffs: Mapping[str, HashDiff] = field(default_factory=dict)
 
 
+def cut_down(spec: StageSpec, columns: Iterable[str]) -> tuple[StageSpec, set[str]]:
+    """What a stage has to add for these of its columns only, and the source columns that this takes."""
+    wanted = set(columns)
+    hash_keys = {n: parts for n, parts in spec.hash_keys.items() if n in wanted}
+    hashdiffs = {n: hd for n, hd in spec.hashdiffs.items() if n in wanted}
+    read = (wanted - hash_keys.keys() - hashdiffs.keys()).union(
+        *hash_keys.values(), *(hd.columns.values() for hd in hashdiffs.values()))
+    derived = {n: v for n, v in spec.derived.items() if n in read}
+    return StageSpec(derived, hash_keys, hashdiffs), (read - derived.keys()) | {
+        v for v in derived.values() if isinstance(v, str) and v.isidentifier()}
+
+
 def derived_value(spec: str | Column) -> Column:
     """A derived column: ``!TEXT`` is a constant, a bare name an alias, anything else SQL."""
     if isinstance(spec, Column):

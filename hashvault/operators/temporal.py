@@ -20,9 +20,7 @@ from hashvault.functions.hashing import GHOST_KEY
 
 # Pointer load timestamp of a PIT row whose key has no version yet.
 GHOST_LDTS = dt.datetime(1900, 1, 1, 0, 0, 0)
-# PIT rows are generated from chunks of at most this many spine days ...
-PIT_CHUNK_DAYS = 128
-# ... spread round-robin over this many partitions per core.
+# The keys of a PIT are dealt over this many partitions per core.
 PIT_SPREAD = 2
 
 
@@ -104,9 +102,9 @@ def pit(
     the warehouse; several are joined on (key, day).
     """
     result = None
-    keys = hub.select(pk).distinct()
+    keys = hub.select(pk)
     for sat_name, sat in satellites.items():
-        part = _pit_one(keys, pk, spine, sat.select(pk, sat_ldts).distinct(), sat_name, sat_ldts, as_of)
+        part = _pit_one(keys, pk, spine, sat.select(pk, sat_ldts), sat_name, sat_ldts, as_of)
         result = part if result is None else result.join(part, [pk, as_of], "inner")
     return result
 
@@ -114,8 +112,11 @@ def pit(
 def _pit_one(keys: DataFrame, pk: str, spine: DateSpine, versions: DataFrame, name: str,
              sat_ldts: str, as_of: str) -> DataFrame:
     n = F.lit(spine.size)
+    # Every key has a row on every day, so keys dealt evenly give output dealt evenly.  The rows of a key are written
+    # one after the other, which leaves Parquet little more to store than each key and each pointer once.
+    parts = keys.sparkSession.sparkContext.defaultParallelism * PIT_SPREAD
     w = Window.partitionBy(pk).orderBy(sat_ldts)
-    segs = versions.select(
+    segs = versions.repartition(parts, pk).distinct().select(
         pk,
         F.col(sat_ldts).alias("_ldts"),
         F.least(spine.first_index_on_or_after(F.col(sat_ldts)), n).alias("_from"),
@@ -124,7 +125,7 @@ def _pit_one(keys: DataFrame, pk: str, spine: DateSpine, versions: DataFrame, na
         ).alias("_to"),
         (F.row_number().over(w) == 1).alias("_first"),
     )
-    joined = keys.join(segs, pk, "left")
+    joined = keys.repartition(parts, pk).distinct().join(segs, pk, "left")
     ghost_to = F.coalesce(F.col("_from"), n)
     has_version = F.col("_ldts").isNotNull()
     ghost_seg = F.struct(F.lit(0).alias("f"), ghost_to.alias("t"), F.lit(True).alias("g"),
@@ -134,23 +135,11 @@ def _pit_one(keys: DataFrame, pk: str, spine: DateSpine, versions: DataFrame, na
     segments = F.when(~has_version, F.array(ghost_seg)).when(
         F.col("_first"), F.array(ghost_seg, version_seg)
     ).otherwise(F.array(version_seg))
-    # Each segment covers up to the whole spine; cut it into chunks of at most
-    # PIT_CHUNK_DAYS positions and spread the chunks over the cluster before the
-    # rows are generated, so output partitions follow output size, not input size.
-    seg = joined.select(pk, F.explode(segments).alias("s"))
-    chunks = seg.select(
-        pk, F.col("s.g").alias("_ghost"), F.col("s.l").alias("_l"), F.col("s.f").alias("_f"),
-        F.col("s.t").alias("_t"),
-        F.explode(_range_positions(F.lit(0), F.ceil((F.col("s.t") - F.col("s.f")) / F.lit(PIT_CHUNK_DAYS))
-                                   .cast("int"))).alias("_c"),
-    ).select(
-        pk, "_ghost", "_l",
-        (F.col("_f") + F.col("_c") * PIT_CHUNK_DAYS).alias("_cf"),
-        F.least(F.col("_t"), F.col("_f") + (F.col("_c") + 1) * PIT_CHUNK_DAYS).alias("_ct"),
-    )
-    spread = chunks.repartition(keys.sparkSession.sparkContext.defaultParallelism * PIT_SPREAD)
-    exploded = spread.select(
-        pk, "_ghost", "_l", F.explode(_range_positions(F.col("_cf"), F.col("_ct"))).alias("_idx"),
+    seg = joined.select(pk, F.explode(segments).alias("s")).select(
+        pk, F.col("s.g").alias("_ghost"), F.col("s.l").alias("_l"), F.col("s.f").alias("_f"), F.col("s.t").alias("_t"))
+    seg = seg.sortWithinPartitions(pk, "_f")
+    exploded = seg.select(
+        pk, "_ghost", "_l", F.explode(_range_positions(F.col("_f"), F.col("_t"))).alias("_idx"),
     )
     return exploded.select(
         pk,
@@ -161,6 +150,39 @@ def _pit_one(keys: DataFrame, pk: str, spine: DateSpine, versions: DataFrame, na
     )
 
 
+def pit_runs(pit_rows: DataFrame, as_of: str = "as_of_date") -> DataFrame:
+    """Rows that differ only in their day as one row, with the ``days`` as (first, last, number, sum) since 1970.
+
+    A key has as many runs as versions, however long the spine is.  Tasks combine the rows that they read before anything
+    is shuffled, so joins and comparisons of PITs should be made on runs.  :func:`run_days` gives the days back.
+    """
+    day = F.unix_date(as_of)
+    days = F.struct(F.min(day).alias("first"), F.max(day).alias("last"), F.count(day).alias("n"), F.sum(day).alias("sum"))
+    return pit_rows.groupBy(*(c for c in pit_rows.columns if c != as_of)).agg(days.alias("days"))
+
+
+def run_days(days: str = "days") -> Column:
+    """The days of a run as an array; days that don't follow each other at one step are an error."""
+    first, last, n, total = (F.col(f"{days}.{c}") for c in ("first", "last", "n", "sum"))
+    step = F.greatest(F.lit(1), F.expr(f"({days}.last - {days}.first) DIV greatest({days}.n - 1, 1)")).cast("int")
+    regular = (first + (n - 1) * step == last) & (2 * total == n * (first + last))
+    broken = F.raise_error(F.lit("the days of a PIT pointer must follow each other on one spine"))
+    return F.transform(F.when(regular, F.sequence(first, last, step)).otherwise(broken.cast("array<int>")),
+                       F.date_from_unix_date)
+
+
+def pit_changes(pit_rows: DataFrame, as_of: str = "as_of_date") -> DataFrame:
+    """The first row of each pointer: the only days on which what the pointers resolve to can change."""
+    runs = pit_runs(pit_rows, as_of)
+    return runs.withColumn(as_of, F.date_from_unix_date("days.first")).select(*pit_rows.columns)
+
+
+def without_keys(pit_rows: DataFrame, keys: DataFrame, pk: str, as_of: str = "as_of_date") -> DataFrame:
+    """The PIT rows of all other keys."""
+    kept = pit_runs(pit_rows, as_of).join(keys, pk, "left_anti")
+    return kept.withColumn(as_of, F.explode(run_days())).select(*pit_rows.columns)
+
+
 def pit_additions(existing: DataFrame, hub: DataFrame, pk: str, spine: DateSpine, satellites: dict[str, DataFrame],
                   sat_ldts: str = "load_date", as_of: str = "as_of_date") -> DataFrame:
     """What a stored PIT lacks: later days for the keys it has, and all days for keys that are new to the hub.
@@ -201,17 +223,21 @@ def pit_incremental(
     rest = hub.join(changed, pk, "left_anti")
     added = pit_additions(existing, rest, pk, spine, satellites, sat_ldts, as_of)
     rebuilt = pit(hub.join(changed, pk, "left_semi"), pk, spine, satellites, sat_ldts, as_of)
-    return existing.join(changed, pk, "left_anti").unionByName(added).unionByName(rebuilt)
+    return without_keys(existing, changed, pk, as_of).unionByName(added).unionByName(rebuilt)
 
 
 def resolve(pit_rows: DataFrame, sat: DataFrame, pk: str, pointer_ldts: str, columns: Sequence[str],
             sat_ldts: str = "load_date", as_of: str = "as_of_date") -> DataFrame:
-    """Attributes as of each PIT day: join the pointer to its satellite row; ghost days drop out."""
+    """Attributes as of each PIT day: join the pointer to its satellite row; ghost days drop out.
+
+    Pointers meet the satellite once for all their days, which are laid out after the join.
+    """
     real = pit_rows.filter(F.col(pointer_ldts) != F.lit(GHOST_LDTS).cast("timestamp_ntz")).select(
         pk, as_of, F.col(pointer_ldts).cast("date").alias("_ptr")
     )
     s = sat.select(pk, F.col(sat_ldts).alias("_ptr"), *columns)
-    return real.join(s, [pk, "_ptr"], "inner").select(pk, as_of, *columns)
+    found = pit_runs(real, as_of).join(s, [pk, "_ptr"], "inner")
+    return found.withColumn(as_of, F.explode(run_days())).select(pk, as_of, *columns)
 
 
 def asof_join(

@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from hashvault.operators.common import union_all
 from hashvault.operators.staging import stage
+from hashvault.operators.temporal import without_keys
 from hashvault.plans.models import HUBS, LINKS, RAW_VAULT_MODELS, SATELLITES, T_LINKS, build_model
 from hashvault.plans.stages import (
     INVENTORY_STAGE, ORDERS_STAGE, TRANSACTIONS_STAGE, raw_inventory, raw_orders, raw_transactions,
     v_stg_inventory, v_stg_orders, v_stg_transactions,
 )
-from hashvault.plans.warehouse import CUSTOMER_SAT, Warehouse
+from hashvault.plans.warehouse import CUSTOMER_SAT, Warehouse, row_changes
 from hashvault.sources.landing import LANDING_TABLES, Landing
 from hashvault.sources.tables import TableStore
 
@@ -144,7 +145,8 @@ def correct(warehouse: Warehouse, before: Landing, changed: Mapping[str, DataFra
 
     def replace_keys(name: str, keys: DataFrame, key: str, rows: DataFrame) -> None:
         stored = store.read(name)
-        store.overwrite(name, stored.join(keys, key, "left_anti").unionByName(rows.select(*stored.columns)))
+        kept = without_keys(stored, keys, key) if name == "pit_customer" else stored.join(keys, key, "left_anti")
+        store.overwrite(name, kept.select(*stored.columns).unionByName(rows.select(*stored.columns)))
 
     def vault(name: str) -> None:
         keys, key, rows = _rebuilt(name, after, touched)
@@ -219,12 +221,6 @@ def erase_customers(warehouse: Warehouse, customers: DataFrame) -> None:
 def differences(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame], names: Iterable[str],
                 ignore: Iterable[str] = ("updated_at",)) -> DataFrame:
     """Per table, how many rows ``after`` lacks, has in addition, and has; rows repeat as often as they do."""
-    out = []
-    for n in names:
-        columns = [c for c in before[n].columns if c not in set(ignore)]
-        signed = before[n].select(*columns, F.lit(-1).alias("sign")).union(after[n].select(*columns, F.lit(1)))
-        per_row = signed.groupBy(*columns).agg(F.sum("sign").alias("more"), F.count_if(F.col("sign") == 1).alias("n"))
-        out.append(per_row.agg(*(F.coalesce(F.sum(x), F.lit(0)).cast("long").alias(c) for c, x in (
-            ("rows_removed", F.greatest(-F.col("more"), F.lit(0))), ("rows_added", F.greatest("more", F.lit(0))),
-            ("rows_after", F.col("n"))))).select(F.lit(n).alias("table_name"), "*"))
-    return union_all(out)
+    return union_all([
+        row_changes(before[n], after[n], ignore, day="as_of_date" if n == "pit_customer" else None).select(
+            F.lit(n).alias("table_name"), "*") for n in names])

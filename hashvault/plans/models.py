@@ -159,21 +159,6 @@ def build_model(name: str, stages: dict[str, DataFrame], existing: DataFrame | N
     raise KeyError(name)
 
 
-def model_stages(name: str) -> tuple[str, ...]:
-    """The stages a raw-vault model reads; the inventory stage itself reads the orders stage."""
-    if name in HUBS:
-        used = HUBS[name].stages
-    elif name in LINKS:
-        used = LINKS[name].stages
-    elif name in SATELLITES:
-        used = (SATELLITES[name].stage,)
-    elif name in T_LINKS:
-        used = (T_LINKS[name].stage,)
-    else:
-        return ()
-    return tuple(sorted(set(used) | ({"orders"} if "inventory" in used else set())))
-
-
 def model_columns(name: str) -> dict[str, set[str]]:
     """Stage columns each stage must provide for one raw-vault model."""
     common = {"load_date", "record_source"}

@@ -31,6 +31,9 @@ RAW_ORDERS_COLUMNS = [
     "customer_region_key", "customer_nation_comment", "customer_region_name", "customer_region_comment",
 ]
 
+# Columns that raw_orders takes from the order line, apart from the order key.
+LINE_COLUMNS = RAW_ORDERS_COLUMNS[1:RAW_ORDERS_COLUMNS.index("customerkey")]
+
 RAW_INVENTORY_COLUMNS = [
     "partkey", "supplierkey", "availqty", "supplycost", "part_supply_comment", "supplier_name",
     "supplier_address", "supplier_nation_key", "supplier_phone", "supplier_acctbal", "supplier_comment",
@@ -72,12 +75,8 @@ def same_load_customers(landing: Landing) -> DataFrame:
     return pick_per_key(landing["src_customer"], ["c_custkey", "load_date"], [])
 
 
-def raw_orders(landing: Landing) -> DataFrame:
-    """Each order delivery with its same-load lines (or one line-less row) and customer.
-
-    Orders meet their customer first and their lines last, so the largest input
-    is shuffled once, on (order key, load date).
-    """
+def _with_customers(landing: Landing) -> DataFrame:
+    """Each order delivery, its key as ``_okey``, with its same-load customer and geography."""
     o = landing["src_orders"]
     c = same_load_customers(landing).select(
         F.col("c_custkey").alias("customerkey"),
@@ -103,9 +102,28 @@ def raw_orders(landing: Landing) -> DataFrame:
         F.col("load_date"),
     )
     geo = _geography(landing, "customer")
-    with_customer = orders.join(c, ["customerkey", "load_date"], "left").join(
+    return orders.join(c, ["customerkey", "load_date"], "left").join(
         geo, F.col("customer_nation_key") == F.col("_nk"), "left"
     ).drop("_nk")
+
+
+def order_deliveries(landing: Landing) -> DataFrame:
+    """The rows of :func:`raw_orders` without their line columns, each order delivery once.
+
+    Its ``orderkey`` is likewise missing if no line arrived with the order.
+    """
+    with_lines = landing["src_lineitem"].select(
+        F.col("l_orderkey").alias("_okey"), "load_date", F.col("l_orderkey").alias("orderkey")).distinct()
+    return _with_customers(landing).join(with_lines, ["_okey", "load_date"], "left").select(
+        *[c for c in RAW_ORDERS_COLUMNS if c not in LINE_COLUMNS])
+
+
+def raw_orders(landing: Landing) -> DataFrame:
+    """Each order delivery with its same-load lines (or one line-less row) and customer.
+
+    Orders meet their customer first and their lines last, so the largest input
+    is shuffled once, on (order key, load date).
+    """
     lines = landing["src_lineitem"].select(
         F.col("l_orderkey").alias("_lkey"),
         F.col("load_date").alias("_lload"),
@@ -128,7 +146,7 @@ def raw_orders(landing: Landing) -> DataFrame:
     )
     # The line table is the largest input and grows with the data: a shuffle join on
     # (order key, load date) keeps it partitioned, whatever its compressed file size.
-    joined = with_customer.join(
+    joined = _with_customers(landing).join(
         lines.hint("merge"),
         (F.col("_okey") == F.col("_lkey")) & (F.col("load_date") == F.col("_lload")),
         "left",
@@ -143,6 +161,8 @@ def raw_inventory(landing: Landing, orders: DataFrame | None = None, distinct_or
     dated by the ordering row.  With ``distinct_orders`` each (part, supplier,
     load date) of the orders counts once: the vault loaders reduce to one row
     per key and day anyway, so they read this much smaller input.
+
+    Stock meets its supplier and part first and the ordering rows last: these are far more, and carry three columns.
     """
     r = (orders if orders is not None else raw_orders(landing)).select(
         F.col("partkey").alias("_p"), F.col("supplierkey").alias("_s"), "load_date"
@@ -156,8 +176,6 @@ def raw_inventory(landing: Landing, orders: DataFrame | None = None, distinct_or
         F.col("ps_supplycost").alias("supplycost"),
         F.col("ps_comment").alias("part_supply_comment"),
     )
-    stock = ps.join(r, (F.col("partkey") == F.col("_p")) & (F.col("supplierkey") == F.col("_s")), "inner").drop(
-        "_p", "_s")
     supplier = landing["src_supplier"].select(
         F.col("s_suppkey").alias("_sk"),
         F.col("s_name").alias("supplier_name"),
@@ -180,9 +198,10 @@ def raw_inventory(landing: Landing, orders: DataFrame | None = None, distinct_or
     )
     geo = _geography(landing, "supplier")
     out = (
-        stock.join(supplier, F.col("supplierkey") == F.col("_sk"), "left")
+        ps.join(supplier, F.col("supplierkey") == F.col("_sk"), "left")
         .join(part, F.col("partkey") == F.col("_pk"), "left")
         .join(geo, F.col("supplier_nation_key") == F.col("_nk"), "left")
+        .join(r, (F.col("partkey") == F.col("_p")) & (F.col("supplierkey") == F.col("_s")), "inner")
     )
     return out.select(*RAW_INVENTORY_COLUMNS)
 

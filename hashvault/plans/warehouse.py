@@ -12,8 +12,8 @@ spine together.  Every run rereads all landing rows (loads are replayable):
   the versions of the tables they were made from, so a run that stopped before
   them is completed by the next one, whether or not anything lands meanwhile.
 
-The three stages are persisted for the length of one run, because 17 models
-read the orders stage; the raw-vault tables are independent of each other and
+The joined rows of the stages are stored for the length of one run, because many
+models read them; the raw-vault tables are independent of each other and
 are written from a small thread pool so their jobs overlap on the cluster.
 """
 
@@ -26,15 +26,19 @@ import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashvault.operators.common import pick_per_key
 from hashvault.operators.marts import fact, scd2, versions_on_spine
-from hashvault.operators.temporal import DateSpine, pit, pit_additions, pit_incremental, resolve
-from hashvault.plans.models import RAW_VAULT_MODELS, build_model
-from hashvault.plans.stages import ORDERS_STAGE, raw_orders, stage, v_stg_inventory, v_stg_transactions
+from hashvault.operators.staging import StageSpec, cut_down, stage
+from hashvault.operators.temporal import (
+    DateSpine, pit, pit_additions, pit_changes, pit_incremental, pit_runs, resolve, run_days,
+)
+from hashvault.plans.models import RAW_VAULT_MODELS, build_model, model_columns
+from hashvault.plans.stages import (
+    INVENTORY_STAGE, LINE_COLUMNS, ORDERS_STAGE, order_deliveries, raw_inventory, raw_orders, v_stg_transactions,
+)
 from hashvault.sources.landing import Landing
 from hashvault.sources.tables import TableStore
 
@@ -65,64 +69,69 @@ MART_INPUTS = {
 
 
 class _Stages:
-    """Lazily built stages; with ``persist`` the orders and inventory stages are kept once built.
+    """What the raw-vault models of one run read.
 
-    Persisting pays off only when several models read a stage; a single model
-    reads it lazily, so Catalyst prunes the hash columns that model does not use.
+    The joined rows of a stage are stored once if several models read them, with the columns that these need and without
+    hashes: a hash is longer than what it is made of and hardly compresses, so each model adds its own as it reads.
+    Models that need no line column read order deliveries instead of order lines.
     """
 
-    def __init__(self, landing: Landing, persist: bool = True, columns: dict[str, set[str]] | None = None):
-        self.landing = landing
-        self.persist = persist
-        self.columns = columns
+    def __init__(self, landing: Landing, store: TableStore, models: Iterable[str]):
+        self.landing, self.store = landing, store
+        self.folder = f"{store.root}/_stages-{uuid.uuid4().hex}"
+        self.stored = False
+        self.readers: dict[str, int] = {}
+        self.columns: dict[str, set[str]] = {}
+        for model in models:
+            for rows, _, columns in self._reads(model).values():
+                self.readers[rows] = self.readers.get(rows, 0) + 1
+                self.columns.setdefault(rows, set()).update(columns)
+        if "inventory" in self.readers:
+            self.columns.setdefault("lines", set()).update({"partkey", "supplierkey", "load_date"})
         self._frames: dict[str, DataFrame] = {}
-        self._lock = threading.Lock()
-        self._locks: dict[str, threading.Lock] = {}
-
-    def __getitem__(self, name: str) -> DataFrame:
-        # One lock per stage: readers of a stage that is ready never wait for another being built.
-        with self._lock:
-            lock = self._locks.setdefault(name, threading.Lock())
-        with lock:
+        self._locks = {rows: threading.Lock() for rows in self.columns}
+
+    @staticmethod
+    def _reads(model: str) -> dict[str, tuple[str, StageSpec, set[str]]]:
+        """Per stage of a model: which rows it reads, what is added to them, and their columns."""
+        out = {}
+        for name, wanted in model_columns(model).items():
+            if name == "transactions":
+                continue
+            spec, columns = cut_down(ORDERS_STAGE if name == "orders" else INVENTORY_STAGE, wanted)
+            rows = name if name == "inventory" else "lines" if columns & set(LINE_COLUMNS) else "deliveries"
+            out[name] = rows, spec, columns
+        return out
+
+    def of(self, model: str) -> dict[str, DataFrame]:
+        """The stages that a model reads, with the columns that it needs."""
+        out = {name: stage(self._rows(rows).select(*sorted(columns)), spec)
+               for name, (rows, spec, columns) in self._reads(model).items()}
+        return out or {"transactions": v_stg_transactions(self.landing)}
+
+    def _rows(self, name: str) -> DataFrame:
+        # One lock for each: readers of rows that are ready never wait for others being built.
+        with self._locks[name]:
             if name not in self._frames:
-                if name == "orders":
-                    df = self._keep(self._needed("orders", stage(raw_orders(self.landing), ORDERS_STAGE)))
-                elif name == "inventory":
-                    df = self._keep(self._needed(
-                        "inventory", v_stg_inventory(self.landing, self["orders"], distinct_orders=True)))
-                elif name == "transactions":
-                    df = v_stg_transactions(self.landing)
+                if name == "inventory":
+                    # The ordered pairs come from the stored lines if other models need these too.
+                    lines = self._rows("lines") if "lines" in self.readers else raw_orders(self.landing)
+                    df = raw_inventory(self.landing, lines, distinct_orders=True)
                 else:
-                    raise KeyError(name)
+                    df = (raw_orders if name == "lines" else order_deliveries)(self.landing)
+                df = df.select(*sorted(self.columns[name]))
+                if self.readers[name] > 1:
+                    self.stored = True
+                    df.write.option("compression", "zstd").parquet(f"{self.folder}/{name}")
+                    df = self.landing.spark.read.parquet(f"{self.folder}/{name}")
                 self._frames[name] = df
             return self._frames[name]
 
-    def prepare(self, names: Iterable[str]) -> None:
-        """Build (and fill) the orders stage now if named; other stages fill on first use."""
-        if "orders" in set(names):
-            self["orders"]
-
-    def _needed(self, name: str, df: DataFrame) -> DataFrame:
-        """Only the columns the models of this run read, so unused hashes are never computed."""
-        if self.columns is None or name not in self.columns:
-            return df
-        wanted = set(self.columns[name])
-        return df.select(*[c for c in df.columns if c in wanted])
-
-    def _keep(self, df: DataFrame) -> DataFrame:
-        if not self.persist:
-            return df
-        kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-        # Fill the cache once here, so the models loaded in parallel read it instead of
-        # each computing the stage again.
-        kept.count()
-        return kept
-
     def release(self) -> None:
-        if self.persist:
-            for df in self._frames.values():
-                df.unpersist()
-        self._frames = {}
+        """Delete the rows that this run stored."""
+        if self.stored:
+            self.store.fs.delete(self.folder)
+        self.stored, self._frames = False, {}
 
 
 class Warehouse:
@@ -147,19 +156,16 @@ class Warehouse:
         self.run_time = run_time or dt.datetime.now()
         self.parallelism = parallelism
         self.dim_route = dim_route
-        self._stages: dict[str, DataFrame] | None = None
+        self._stages: _Stages | None = None
 
     # -- stages ---------------------------------------------------------
     def updated_at(self) -> Column:
         return F.lit(self.run_time).cast("timestamp")
 
-    def stages(self, persist: bool = True, models: Iterable[str] | None = None) -> _Stages:
-        """The three stages over all landing rows, each built on first use in this run.
-
-        With ``models`` each stage keeps only the columns those models read.
-        """
+    def stages(self, models: Iterable[str]) -> _Stages:
+        """What these models read of all landing rows, each part built on first use in this run."""
         if self._stages is None:
-            self._stages = _Stages(self.landing, persist, None if models is None else _columns_of(models))
+            self._stages = _Stages(self.landing, self.store, models)
         return self._stages
 
     def release(self) -> None:
@@ -186,8 +192,8 @@ class Warehouse:
         """
         cols = ["customer_hashdiff", *CUSTOMER_ATTRS]
         if self.dim_route == "pit":
-            rows = resolve(pit_rows, sat, "customer_pk", f"{CUSTOMER_SAT}_ldts", cols)
-            return rows if after is None else rows.filter(F.col("as_of_date") > F.lit(after))
+            days = pit_rows if after is None else pit_rows.filter(F.col("as_of_date") > F.lit(after))
+            return resolve(pit_changes(days), sat, "customer_pk", f"{CUSTOMER_SAT}_ldts", cols)
         placed = versions_on_spine(sat, "customer_pk", self.spine, cols)
         if after is None:
             return placed
@@ -275,11 +281,10 @@ class Warehouse:
         try:
             todo = [n for n in RAW_VAULT_MODELS if n in wanted and not self._done(build, n)]
             if todo:
-                st = self.stages(persist=_shares_stage(todo), models=todo)
-                st.prepare(_stages_of(todo))
+                st = self.stages(todo)
 
                 def load(name: str) -> None:
-                    self._replace(name, build_model(name, st))
+                    self._replace(name, build_model(name, st.of(name)))
                     self._mark(build, name)
 
                 self._parallel(todo, load)
@@ -328,14 +333,11 @@ class Warehouse:
         wanted = set(ALL_MODELS if models is None else models)
         try:
             raw = [n for n in RAW_VAULT_MODELS if n in wanted]
-            st = self.stages(persist=_shares_stage(raw), models=raw)
-            st.prepare(_stages_of(raw))
+            st = self.stages(raw)
 
             def load(name: str) -> None:
                 existing = self.read(name)
-                rows = build_model(name, st, existing)
-                if existing is None or not rows.isEmpty():
-                    self.store.append(name, rows)
+                self.store.append(name, build_model(name, st.of(name), existing), skip_empty=True)
 
             self._parallel(raw, load)
             self.release()
@@ -430,38 +432,6 @@ class Warehouse:
             self.landing = full_landing
 
 
-def _shares_stage(models: list[str]) -> bool:
-    """Whether two or more of the models read the same stage (which is then worth keeping)."""
-    from hashvault.plans.models import model_stages
-
-    seen: set[str] = set()
-    for m in models:
-        for st in model_stages(m):
-            if st in seen:
-                return True
-            seen.add(st)
-    return False
-
-
-def _columns_of(models: Iterable[str]) -> dict[str, set[str]]:
-    """Stage columns read by the models; the inventory stage also reads three orders columns."""
-    from hashvault.plans.models import model_columns
-
-    out: dict[str, set[str]] = {}
-    for m in models:
-        for st, cols in model_columns(m).items():
-            out.setdefault(st, set()).update(cols)
-    if "inventory" in out:
-        out.setdefault("orders", set()).update({"partkey", "supplierkey", "load_date"})
-    return out
-
-
-def _stages_of(models: Iterable[str]) -> set[str]:
-    from hashvault.plans.models import model_stages
-
-    return {st for m in models for st in model_stages(m)}
-
-
 def _first_spine_day_after(spine: DateSpine, day: dt.date) -> dt.date | None:
     if spine.size == 0:
         return None
@@ -472,9 +442,38 @@ def _first_spine_day_after(spine: DateSpine, day: dt.date) -> dt.date | None:
     return spine.start + dt.timedelta(days=idx * spine.step_days)
 
 
+def row_changes(before: DataFrame, after: DataFrame, ignore: Iterable[str] = ("updated_at",),
+                day: str | None = None) -> DataFrame:
+    """One row: how many rows ``after`` lacks, has in addition, and has; rows repeat as often as they do.
+
+    Rows meet by a 128-bit hash of their values, so that a shuffle carries no texts.  For a PIT, ``day`` names the
+    column of its days: rows are then compared by the runs of days that they form.
+    """
+    columns = [c for c in before.columns if c not in {*ignore, day}]
+    values = [*columns, *(F.col(c).isNull() for c in columns)]
+    same = [F.xxhash64(F.lit(seed), *values).alias(f"hash_{seed}") for seed in (1, 2)]
+    sides = []
+    for rows, sign in ((before, -1), (after, 1)):
+        rows = rows.select(*columns, *([day] if day else []))
+        rows = pit_runs(rows, day) if day else rows
+        sides.append(rows.select(*same, F.lit(sign).alias("sign"), *(["days"] if day else [])))
+    grouped = sides[0].union(sides[1]).groupBy("hash_1", "hash_2")
+    if day:
+        of = [F.max(F.when(F.col("sign") == sign, F.col("days"))) for sign in (-1, 1)]
+        runs = grouped.agg(of[0].alias("old"), of[1].alias("new"))
+        days = {c: F.when(F.col(c).isNull(), F.array().cast("array<date>")).otherwise(run_days(c)) for c in ("old", "new")}
+        same_run = F.col("old").eqNullSafe(F.col("new"))
+        changes = {"rows_removed": F.when(same_run, 0).otherwise(F.size(F.array_except(days["old"], days["new"]))),
+                   "rows_added": F.when(same_run, 0).otherwise(F.size(F.array_except(days["new"], days["old"]))),
+                   "rows_after": F.coalesce("new.n", F.lit(0))}
+    else:
+        runs = grouped.agg(F.sum("sign").alias("more"), F.count_if(F.col("sign") == 1).alias("n"))
+        changes = {"rows_removed": F.greatest(-F.col("more"), F.lit(0)), "rows_added": F.greatest("more", F.lit(0)),
+                   "rows_after": F.col("n")}
+    return runs.agg(*(F.coalesce(F.sum(x), F.lit(0)).cast("long").alias(c) for c, x in changes.items()))
+
+
 def changed_rows(before: DataFrame, after: DataFrame, ignore: Iterable[str] = ("updated_at",)) -> tuple[int, int]:
     """(rows added, rows removed) between two versions of a table, as bags, ignoring some columns."""
-    cols = [c for c in before.columns if c not in set(ignore)]
-    b = before.select(*cols)
-    a = after.select(*cols)
-    return a.exceptAll(b).count(), b.exceptAll(a).count()
+    found = row_changes(before, after, ignore).first()
+    return found["rows_added"], found["rows_removed"]

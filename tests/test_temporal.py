@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from hashvault.functions.hashing import GHOST_KEY
 from hashvault.operators.common import row_positions
 from hashvault.operators.marts import scd2, versions_on_spine
-from hashvault.operators.temporal import GHOST_LDTS, DateSpine, asof_join, pit, pit_incremental, resolve
+from hashvault.operators.temporal import (
+    GHOST_LDTS, DateSpine, asof_join, pit, pit_changes, pit_incremental, pit_runs, resolve, run_days, without_keys,
+)
 
 D = dt.date
 
@@ -101,3 +106,24 @@ def test_incremental_pit_gains_new_days_for_all_keys(spark):
     for changed in (None, hub.filter("pk = 'b'")):
         got = pit_incremental(stored, hub, "pk", new, {"s": sat}, changed_keys=changed)
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, pit(hub, "pk", new, {"s": sat}).collect()))
+
+
+def test_runs_keep_every_day_of_a_pointer(spark):
+    spine = DateSpine("1995-01-01", "1995-03-01", 7)
+    hub = spark.createDataFrame([("a",), ("b",), ("c",)], "pk string")
+    sat = spark.createDataFrame([("a", D(1995, 1, 3)), ("a", D(1995, 2, 10)), ("b", D(1994, 1, 1))], "pk string, load_date date")
+    rows = pit(hub, "pk", spine, {"s": sat})
+    runs = pit_runs(rows)
+    assert runs.count() == 5  # a: none yet, first, second; b: one; c: none yet
+    back = runs.withColumn("as_of_date", F.explode(run_days())).select(*rows.columns)
+    assert sorted(back.collect()) == sorted(rows.collect()) and rows.count() == 3 * spine.size
+    kept = without_keys(rows, spark.createDataFrame([("a",)], "pk string"), "pk")
+    assert sorted(kept.collect()) == sorted(rows.filter("pk != 'a'").collect())
+    assert sorted((r.pk, r.as_of_date) for r in pit_changes(rows).collect()) == [
+        ("a", D(1995, 1, 1)), ("a", D(1995, 1, 8)), ("a", D(1995, 2, 12)), ("b", D(1995, 1, 1)), ("c", D(1995, 1, 1))]
+
+
+def test_irregular_days_are_refused(spark):
+    rows = spark.createDataFrame([("a", D(1995, 1, d)) for d in (1, 2, 5)], "pk string, as_of_date date")
+    with pytest.raises(Exception, match="one spine"):
+        pit_runs(rows).select(run_days()).collect()
