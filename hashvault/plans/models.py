@@ -103,7 +103,8 @@ SATELLITES: dict[str, SatSpec] = {
         ("commitdate", "discount", "extendedprice", "line_comment", "quantity", "receiptdate", "returnflag",
          "shipdate", "shipinstruct", "shipmode", "tax"), "orders", ("orderkey", "linenumber"), deal_by_key=True),
     "sat_inv_inventory_details": SatSpec(
-        "inventory_pk", "inventory_hashdiff", ("availqty", "supplycost", "part_supply_comment"), "inventory"),
+        "inventory_pk", "inventory_hashdiff", ("availqty", "supplycost", "part_supply_comment"), "inventory",
+        deal_by_key=True),
     "sat_inv_part_details": SatSpec(
         "part_pk", "part_hashdiff",
         ("part_name", "part_mfgr", "part_brand", "part_type", "part_size", "part_container", "part_retailprice",

@@ -33,6 +33,8 @@ RAW_ORDERS_COLUMNS = [
 
 # Columns that raw_orders takes from the order line, apart from the order key.
 LINE_COLUMNS = RAW_ORDERS_COLUMNS[1:RAW_ORDERS_COLUMNS.index("customerkey")]
+# Columns that it takes from the customer record and its geography.
+CUSTOMER_COLUMNS = RAW_ORDERS_COLUMNS[RAW_ORDERS_COLUMNS.index("customer_name"):]
 
 RAW_INVENTORY_COLUMNS = [
     "partkey", "supplierkey", "availqty", "supplycost", "part_supply_comment", "supplier_name",
@@ -75,20 +77,9 @@ def same_load_customers(landing: Landing) -> DataFrame:
     return pick_per_key(landing["src_customer"], ["c_custkey", "load_date"], [])
 
 
-def _with_customers(landing: Landing) -> DataFrame:
-    """Each order delivery, its key as ``_okey``, with its same-load customer and geography."""
+def _orders(landing: Landing, customers: bool) -> DataFrame:
+    """Each order delivery, its key as ``_okey``, with its same-load customer and geography if asked for."""
     o = landing["src_orders"]
-    c = same_load_customers(landing).select(
-        F.col("c_custkey").alias("customerkey"),
-        F.col("load_date"),
-        F.col("c_name").alias("customer_name"),
-        F.col("c_address").alias("customer_address"),
-        F.col("c_nationkey").alias("customer_nation_key"),
-        F.col("c_phone").alias("customer_phone"),
-        F.col("c_acctbal").alias("customer_accbal"),
-        F.col("c_mktsegment").alias("customer_mktsegment"),
-        F.col("c_comment").alias("customer_comment"),
-    )
     orders = o.select(
         F.col("o_orderkey").alias("_okey"),
         F.col("o_custkey").alias("customerkey"),
@@ -101,26 +92,46 @@ def _with_customers(landing: Landing) -> DataFrame:
         F.col("o_comment").alias("order_comment"),
         F.col("load_date"),
     )
+    if not customers:
+        return orders
+    c = same_load_customers(landing).select(
+        F.col("c_custkey").alias("customerkey"),
+        F.col("load_date"),
+        F.col("c_name").alias("customer_name"),
+        F.col("c_address").alias("customer_address"),
+        F.col("c_nationkey").alias("customer_nation_key"),
+        F.col("c_phone").alias("customer_phone"),
+        F.col("c_acctbal").alias("customer_accbal"),
+        F.col("c_mktsegment").alias("customer_mktsegment"),
+        F.col("c_comment").alias("customer_comment"),
+    )
     geo = _geography(landing, "customer")
     return orders.join(c, ["customerkey", "load_date"], "left").join(
         geo, F.col("customer_nation_key") == F.col("_nk"), "left"
     ).drop("_nk")
 
 
-def order_deliveries(landing: Landing) -> DataFrame:
+def order_deliveries(landing: Landing, customers: bool = True) -> DataFrame:
     """The rows of :func:`raw_orders` without their line columns, each order delivery once.
 
     Its ``orderkey`` is likewise missing if no line arrived with the order.
     """
     with_lines = landing["src_lineitem"].select(
         F.col("l_orderkey").alias("_okey"), "load_date", F.col("l_orderkey").alias("orderkey")).distinct()
-    return _with_customers(landing).join(with_lines, ["_okey", "load_date"], "left").select(
-        *[c for c in RAW_ORDERS_COLUMNS if c not in LINE_COLUMNS])
+    return _orders(landing, customers).join(with_lines, ["_okey", "load_date"], "left").select(
+        *[c for c in _raw_columns(customers) if c not in LINE_COLUMNS])
 
 
-def raw_orders(landing: Landing) -> DataFrame:
+def _raw_columns(customers: bool) -> list[str]:
+    return [c for c in RAW_ORDERS_COLUMNS if customers or c not in CUSTOMER_COLUMNS]
+
+
+def raw_orders(landing: Landing, customers: bool = True) -> DataFrame:
     """Each order delivery with its same-load lines (or one line-less row) and customer.
 
+    Without ``customers`` the columns of the customer and its geography are left out, and with them the joins; a row
+    then no longer repeats for each version of the customer's nation and region.
+
     Orders meet their customer first and their lines last, so the largest input
     is shuffled once, on (order key, load date).
     """
@@ -146,12 +157,12 @@ def raw_orders(landing: Landing) -> DataFrame:
     )
     # The line table is the largest input and grows with the data: a shuffle join on
     # (order key, load date) keeps it partitioned, whatever its compressed file size.
-    joined = _with_customers(landing).join(
+    joined = _orders(landing, customers).join(
         lines.hint("merge"),
         (F.col("_okey") == F.col("_lkey")) & (F.col("load_date") == F.col("_lload")),
         "left",
     )
-    return joined.select(*RAW_ORDERS_COLUMNS)
+    return joined.select(*_raw_columns(customers))
 
 
 def raw_inventory(landing: Landing, orders: DataFrame | None = None, distinct_orders: bool = False) -> DataFrame:

@@ -37,7 +37,8 @@ from hashvault.operators.temporal import (
 )
 from hashvault.plans.models import RAW_VAULT_MODELS, build_model, model_columns
 from hashvault.plans.stages import (
-    INVENTORY_STAGE, LINE_COLUMNS, ORDERS_STAGE, order_deliveries, raw_inventory, raw_orders, v_stg_transactions,
+    CUSTOMER_COLUMNS, INVENTORY_STAGE, LINE_COLUMNS, ORDERS_STAGE, order_deliveries, raw_inventory, raw_orders,
+    v_stg_transactions,
 )
 from hashvault.sources.landing import Landing
 from hashvault.sources.tables import TableStore
@@ -73,7 +74,8 @@ class _Stages:
 
     The joined rows of a stage are stored once if several models read them, with the columns that these need and without
     hashes: a hash is longer than what it is made of and hardly compresses, so each model adds its own as it reads.
-    Models that need no line column read order deliveries instead of order lines.
+    Models that need no line column read order deliveries instead of order lines, and customers are joined only if a
+    model needs their columns: loaders reduce to one row per key and day, so how often a row repeats makes no difference.
     """
 
     def __init__(self, landing: Landing, store: TableStore, models: Iterable[str]):
@@ -114,11 +116,13 @@ class _Stages:
         with self._locks[name]:
             if name not in self._frames:
                 if name == "inventory":
-                    # The ordered pairs come from the stored lines if other models need these too.
-                    lines = self._rows("lines") if "lines" in self.readers else raw_orders(self.landing)
+                    # The ordered pairs come from the lines if these are stored for other models.
+                    stored = self.readers.get("lines", 0) > 1
+                    lines = self._rows("lines") if stored else raw_orders(self.landing, customers=False)
                     df = raw_inventory(self.landing, lines, distinct_orders=True)
                 else:
-                    df = (raw_orders if name == "lines" else order_deliveries)(self.landing)
+                    customers = not self.columns[name].isdisjoint(CUSTOMER_COLUMNS)
+                    df = (raw_orders if name == "lines" else order_deliveries)(self.landing, customers)
                 df = df.select(*sorted(self.columns[name]))
                 if self.readers[name] > 1:
                     self.stored = True

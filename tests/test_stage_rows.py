@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from hashvault.operators.staging import cut_down, stage
-from hashvault.plans.stages import LINE_COLUMNS, ORDERS_STAGE, order_deliveries, raw_orders
+from hashvault.plans.models import build_model
+from hashvault.plans.stages import CUSTOMER_COLUMNS, LINE_COLUMNS, ORDERS_STAGE, order_deliveries, raw_orders, v_stg_inventory
 from hashvault.plans.warehouse import Warehouse
 from hashvault.sources.landing import LANDING_SCHEMAS, Landing
 from hashvault.sources.tables import TableStore, new_store_root
@@ -46,3 +47,25 @@ def test_a_run_leaves_no_stage_rows_behind(spark):
     Warehouse(spark, landing(spark), store).full_refresh(models=["hub_order", "link_customer_order"])
     assert store.read("hub_order").count() == 2 and store.read("link_customer_order").count() == 1
     assert not [c for c in store.fs.children(store.root) if c.startswith("_stages")]
+
+
+def plan(df):
+    return df._jdf.queryExecution().toString()
+
+
+def test_customers_are_joined_only_for_models_that_use_them(spark):
+    lnd = landing(spark)
+    for rows in (raw_orders, order_deliveries):
+        got, want = rows(lnd, customers=False), rows(lnd).drop(*CUSTOMER_COLUMNS)
+        assert got.columns == want.columns
+        assert got.exceptAll(want).count() == want.exceptAll(got).count() == 0
+    for model, used in (("link_inventory", False), ("hub_lineitem", False), ("sat_order_customer_details", True)):
+        st = Warehouse(spark, lnd, TableStore(spark, new_store_root(spark, "stage-rows"))).stages([model])
+        assert all(("c_custkey" in plan(df)) == used for df in st.of(model).values())
+
+
+def test_stock_rows_are_shuffled_once_for_their_satellite(spark):
+    staged = v_stg_inventory(landing(spark))
+    rows = spark.createDataFrame(staged.collect(), staged.schema)
+    made = build_model("sat_inv_inventory_details", {"inventory": rows})
+    assert made._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
