@@ -150,10 +150,9 @@ def fact(
     rows = sat if high_water is None else sat.filter(F.col(ldts) > F.lit(high_water))
     latest = latest_per_order(rows, pk, ldts)
     current = dim.filter(F.col("is_current")).select(dim_key, dim_sk)
-    out = (
-        latest.join(link.select(dim_key, pk), pk, "inner")
-        .join(current, dim_key, "left")
-    )
+    # The short link rows meet the dimension first, so that the wide order rows are shuffled once.
+    customers = link.select(dim_key, pk).join(current, dim_key, "left")
+    out = latest.join(customers, pk, "inner")
     return out.select(
         surrogate_key(pk).alias(sk),
         pk,

@@ -97,7 +97,7 @@ SATELLITES: dict[str, SatSpec] = {
     "sat_order_order_details": SatSpec(
         "order_pk", "order_hashdiff",
         ("orderstatus", "totalprice", "orderdate", "orderpriority", "clerk", "shippriority", "order_comment"),
-        "orders", ("orderkey",)),
+        "orders", ("orderkey",), deal_by_key=True),
     "sat_order_lineitem_details": SatSpec(
         "lineitem_pk", "lineitem_hashdiff",
         ("commitdate", "discount", "extendedprice", "line_comment", "quantity", "receiptdate", "returnflag",

@@ -6,7 +6,9 @@ import datetime as dt
 
 from hashvault.operators.staging import cut_down, stage
 from hashvault.plans.models import build_model
-from hashvault.plans.stages import CUSTOMER_COLUMNS, LINE_COLUMNS, ORDERS_STAGE, order_deliveries, raw_orders, v_stg_inventory
+from hashvault.plans.stages import (
+    CUSTOMER_COLUMNS, LINE_COLUMNS, ORDERS_STAGE, order_deliveries, raw_orders, v_stg_inventory, v_stg_orders,
+)
 from hashvault.plans.warehouse import Warehouse
 from hashvault.sources.landing import LANDING_SCHEMAS, Landing
 from hashvault.sources.tables import TableStore, new_store_root
@@ -64,8 +66,9 @@ def test_customers_are_joined_only_for_models_that_use_them(spark):
         assert all(("c_custkey" in plan(df)) == used for df in st.of(model).values())
 
 
-def test_stock_rows_are_shuffled_once_for_their_satellite(spark):
-    staged = v_stg_inventory(landing(spark))
-    rows = spark.createDataFrame(staged.collect(), staged.schema)
-    made = build_model("sat_inv_inventory_details", {"inventory": rows})
-    assert made._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+def test_rows_of_keys_with_few_rows_are_shuffled_once_for_their_satellite(spark):
+    lnd = landing(spark)
+    for model, name, staged in (("sat_inv_inventory_details", "inventory", v_stg_inventory(lnd)),
+                                ("sat_order_order_details", "orders", v_stg_orders(lnd))):
+        made = build_model(model, {name: spark.createDataFrame(staged.collect(), staged.schema)})
+        assert made._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
