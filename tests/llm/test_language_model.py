@@ -84,3 +84,16 @@ def test_shards_find_their_keys():
         assert shard.find(keys).tolist() == list(range(len(keys)))
         others = np.setdiff1d(rng.integers(0, top, 400, dtype=np.uint64), keys)
         assert (shard.find(others) == -1).all()
+
+
+def test_longer_ngrams_stay_dealt_over_parts(spark, monkeypatch):
+    """Texts find their n-grams however these are dealt, also those of words too frequent for one part."""
+    monkeypatch.setattr(lm, "PART_TOKENS", 150)
+    rng = random.Random(7)
+    texts = [" ".join(rng.choice("aaabcdefghijklmn") for _ in range(20)) for _ in range(60)] + ["a b " * 300]
+    trie = lm.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    assert trie.parts > 8 and trie.pairs.files and trie.grams.columns == ["part", "data"]
+    plain, texts = Plain(texts, 3, 1), [*texts, "a new word", "b a new a"]
+    rows = lm.score(spark.createDataFrame(list(enumerate(texts)), "n int, text string"), trie, ["n"]).collect()
+    assert sorted(r.n for r in rows) == list(range(len(texts)))
+    assert all(abs(r.score - plain.score(texts[r.n])) < 2e-3 * r.n_tokens for r in rows)
