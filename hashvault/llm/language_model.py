@@ -446,14 +446,15 @@ def score(docs: DataFrame, trie: Trie, keep: list[str]) -> DataFrame:
             number += 1
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width, older = np.uint64(trie.vocabulary + 1), ["u4"] * (trie.order - 2)
-        part, held, levels = None, [], None
+        older = ["u4"] * (trie.order - 2)
+        part, held, levels, tokens = None, [], None, []
         for batch in batches:
             kinds = batch.column("kind").to_numpy()
             yield batch.filter(pa.array(kinds == TEXTS))
             for i in np.flatnonzero(kinds != TEXTS):
                 if (of := batch.column("part")[i].as_py()) != part:
-                    part, held, levels = of, [], None
+                    yield from sums(part, levels, tokens, batch.schema)
+                    part, held, levels, tokens = of, [], None, []
                 data = batch.column("data")[i].as_buffer()
                 if kinds[i] == GRAMS:
                     key, *columns, n = unpack(data, "u8", *older, "u4")
@@ -463,20 +464,39 @@ def score(docs: DataFrame, trie: Trie, keep: list[str]) -> DataFrame:
                     continue
                 if held:
                     levels, held = Part(trie, *merged(held), trie.min_count), []
-                key, *columns, row, known = unpack(data, "u8", *older, "u4", "f4")
-                key = np.cumsum(key, dtype=np.uint64)
-                chance = np.where(known > 0, known, trie.base(trie.words.open().counts((key % width).astype(np.int64))))
-                if levels:
-                    chance = levels.chances([key, *columns], chance, known > 0)
-                texts, own = np.unique(row, return_inverse=True)
-                data = pack(steps(texts), np.bincount(own, np.log10(chance)).astype(np.float32))
-                yield rows(batch.schema, part=[part], kind=[TOKENS], slice=[batch.column("slice")[i].as_py()], data=[data])
+                key, *columns = unpack(data, "u8", *older, "u4", "f4")
+                tokens.append((batch.column("slice")[i].as_py(), [np.cumsum(key, dtype=np.uint64), *columns]))
+                if sum(len(columns[0]) for _, columns in tokens) > PART_TOKENS // 4:
+                    yield from sums(part, levels, tokens, batch.schema)
+                    tokens = []
+        if tokens:
+            yield from sums(part, levels, tokens, batch.schema)
+
+    def sums(part: int, levels: Part | None, tokens: list, like: pa.Schema) -> Iterator[pa.RecordBatch]:
+        """For each slice the sums of its texts; tokens of several slices are looked up together, in order."""
+        if not tokens:
+            return
+        key, *columns, known = (np.concatenate(c) for c in zip(*(c for _, c in tokens)))
+        order = np.argsort(key, kind="stable")
+        key, known, columns = key[order], known[order], [c[order] for c in columns[:-1]]
+        word = (key % np.uint64(trie.vocabulary + 1)).astype(np.int64)
+        chance = np.where(known > 0, known, trie.base(trie.words.open().counts(word)))
+        if levels:
+            chance = levels.chances([key, *columns], chance, known > 0)
+        found, at = np.empty(len(order)), 0
+        found[order] = np.log10(chance)
+        for number, (*_, row, _) in tokens:
+            total = np.bincount(row, found[at:at + len(row)])
+            at += len(row)
+            texts = np.flatnonzero(total)
+            data = pack(steps(texts.astype(np.uint32)), total[texts])
+            yield rows(like, part=[part], kind=[TOKENS], slice=[number], data=[data])
 
     def merged(held: list) -> tuple[list[np.ndarray], np.ndarray]:
         return _added([np.concatenate(c) for c in zip(*(c for c, _ in held))], np.concatenate([n for _, n in held]))
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, sums = None, np.zeros(0)
+        number, got = None, np.zeros(0)
         for batch in batches:
             of, kinds = batch.column("slice").to_numpy(), batch.column("kind").to_numpy()
             edges = [0, *(np.flatnonzero((np.diff(of) != 0) | (np.diff(kinds) != 0)) + 1), len(of)]
@@ -484,19 +504,19 @@ def score(docs: DataFrame, trie: Trie, keep: list[str]) -> DataFrame:
                 if a == b:
                     continue
                 if of[a] != number:
-                    number, sums = of[a], np.zeros(0)
+                    number, got = of[a], np.zeros(0)
                 if kinds[a] == TOKENS:
                     for data in batch.column("data")[a:b]:
-                        row, found = unpack(data.as_buffer(), "u4", "f4")
-                        row = np.cumsum(row)
-                        sums = np.concatenate([sums, np.zeros(max(0, int(row[-1]) + 1 - len(sums)))])
-                        sums[row] += found
+                        row, found = unpack(data.as_buffer(), "u4", "f8")
+                        row = np.cumsum(row, dtype=np.int64)
+                        got = np.concatenate([got, np.zeros(max(0, int(row.max(initial=-1)) + 1 - len(got)))])
+                        got[row] += found
                     continue
                 texts = batch.slice(a, b - a)
                 row = texts.column("row").to_numpy()
-                sums = np.concatenate([sums, np.zeros(max(0, int(row.max()) + 1 - len(sums)))])
+                got = np.concatenate([got, np.zeros(max(0, int(row.max()) + 1 - len(got)))])
                 yield pa.RecordBatch.from_arrays([*texts.columns[:len(names) - 1], pa.array(
-                    texts.column(len(names) - 1).to_numpy() + sums[row])], names)
+                    texts.column(len(names) - 1).to_numpy() + got[row])], names)
 
     asked = docs.select(*keep, "text").mapInArrow(ask, sent.schema)
     if trie.grams is not None:
