@@ -13,9 +13,11 @@ What keeps the work in proportion to the input:
   partner.  A pair exactly at the limit slips through with a chance below 1e-7.  Of the others, a class
   needs three quarters of its shingles in other classes too.
 * Sets that share a signature are compared with the one that meets most others, the pivot.  Two others of them can only
-  form a new link if one is too far from the pivot.  They then depart from it in the same shingles, half of
-  those of either set, so they are looked for by the rarest half.  A large group of copies with edits of
-  their own is settled this way without comparing its members with each other.  No bucket is capped.
+  form a new link if one is too far from the pivot.  If that one has more than a quarter of its shingles beyond the
+  pivot's, its partner has some of these too, and is looked for by the rarest of them.  What both lack of the pivot
+  says nothing then, as all unrelated sets lack it.  Else the two depart from the pivot in the same shingles, added or
+  missing, and are looked for by the rarest half.  A large group of copies with edits of their own is settled this way
+  without comparing its members with each other.  No bucket is capped.
 
 Defined cases: a document with fewer than five words has its whole word sequence as its only shingle; one
 without words is alone; rows with equal doc_id count as linked; a row without doc_id has no component.
@@ -155,46 +157,62 @@ def _by_rarity(sets: DataFrame) -> DataFrame:
     Shingles become numbers that sort by the power of two of how many sets have them; ``own`` counts those
     that only this set has.
     """
-    each = sets.select("node", "n", F.explode("shingles").alias("value"))
+    each = sets.select("node", F.explode("shingles").alias("value"))
     common = each.groupBy("value").agg(F.count("*").alias("c")).filter("c > 1")
-    level = F.coalesce(F.least(F.floor(F.log2("c")), F.lit(31)), F.lit(0)).cast("long")
+    level = F.when(F.col("c").isNull(), 0).otherwise(F.least(F.floor(F.log2("c")), F.lit(31))).cast("long")
     number = F.shiftleft(level, 58).bitwiseOR(F.shiftrightunsigned("value", 6))
-    ranked = each.join(common, "value", "left").groupBy("node", "n").agg(
-        F.count(F.when(F.col("c").isNull(), 1)).alias("own"), F.sort_array(F.collect_list(number)).alias("shingles"))
+    ranked = each.join(common, "value", "left").select("node", number.alias("number")).groupBy("node").agg(
+        F.count("*").alias("n"), F.count_if(F.col("number") < int(COMMON)).alias("own"),
+        F.sort_array(F.collect_list("number")).alias("shingles"))
     return ranked.filter("4 * own <= n")
 
 
 def _apart(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each pair (node, pivot) with the sizes n1 and n2 and the shingles that only one of both has, rarest first."""
+    """Each pair (node, pivot) with the sizes n1 and n2 and the shingles that only the one or the other has."""
     one = sets.select("node", F.col("n").alias("n1"), F.col("shingles").alias("s1"))
     other = sets.select(F.col("node").alias("pivot"), F.col("n").alias("n2"), F.col("shingles").alias("s2"))
-    only = F.concat(F.array_except("s1", "s2"), F.array_except("s2", "s1"))
-    return pairs.join(one, "node").join(other, "pivot").select("node", "pivot", "n1", "n2", F.sort_array(only).alias("apart"))
+    return pairs.join(one, "node").join(other, "pivot").select(
+        "node", "pivot", "n1", "n2", F.array_except("s1", "s2").alias("added"), F.array_except("s2", "s1").alias("missing"))
 
 
-SIMILAR = "7 * size(apart) <= n1 + n2"  # the same as: three quarters of the union are shared
+SIMILAR = "7 * (size(added) + size(missing)) <= n1 + n2"  # the same as: three quarters of the union are shared
 
 
 def _near_pivots(members: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Compare the sets of each signature with its pivot, the one that meets most others in all its signatures.
 
-    Returns (signature, node, pivot), and of each pair (node, pivot) whether it is linked and the rare shingles
-    that set it apart: those by which it can be found (``rank`` below ``sought``) or find others (below ``seeks``).
+    Returns (signature, node, pivot), and of each pair (node, pivot) whether it is linked and the rare shingles that
+    set it apart.  ``ways`` has those that the node has beyond the pivot, and those that either lacks of the other: of
+    ``size`` such shingles the rarest, by which it can be found (``rank`` below ``sought``) or finds others (below
+    ``seeks``), and how many more set it apart (``rest``).
     """
     typical = members.groupBy("node").agg(F.sum("c").alias("met"))
     pivots = members.join(typical, "node").groupBy("signature").agg(F.max(F.struct("met", "node")).alias("p"))
     met = stored(members.select("signature", "node").join(pivots.select("signature", F.col("p.node").alias("pivot")), "signature")
                  .filter("node != pivot"), "buckets")
     pairs = _apart(met.select("node", "pivot").distinct(), sets)
+    added, missing = F.size("added"), F.size("missing")
+    size = added + missing
+    # Similar sets lack a quarter of each other's shingles at most.
+    quarter = F.floor(F.col("n1") / 4)
+    by_added = added > quarter
     # With d shingles apart from the pivot, a similar set that is too far from it shares more than
     # (d + (n2 - n1) / 7) / 2 of them, and with a set that is too far itself, at least (d - (n1 + n2) / 7) / 2.
-    size = F.size("apart")
     sought = size - F.floor((7 * size + F.col("n2") - F.col("n1")) / 14)
     seeks = size + 1 - F.greatest(F.lit(1), F.ceil((7 * size - F.col("n1") - F.col("n2")) / 14))
     linked = F.expr(SIMILAR)
-    pairs = pairs.select("node", "pivot", F.col("n1").alias("n"), size.alias("far"), linked.alias("linked"), sought.cast("int").alias("sought"),
-                         F.when(linked, 0).otherwise(seeks).cast("int").alias("seeks"), "apart")
-    return met, stored(pairs.withColumn("apart", F.slice("apart", 1, F.greatest("sought", "seeks"))), "near-pivots")
+    # What only the pivot has is missing in all others alike and tells none of them apart.
+    known = F.filter("missing", lambda x: x >= int(COMMON))
+
+    def way(shingles, size, rest, sought, seeks):
+        sought, seeks = sought.cast("int"), F.when(linked, 0).otherwise(seeks).cast("int")
+        return F.struct(size.alias("size"), rest.alias("rest"), sought.alias("sought"), seeks.alias("seeks"),
+                        F.slice(F.sort_array(shingles), 1, F.greatest(sought, seeks)).alias("apart"))
+
+    ways = F.array(way(F.col("added"), added, missing, quarter + 1, F.when(by_added, quarter + 1).otherwise(0)),
+                   way(F.concat("added", known), added + F.size(known), F.lit(0), sought, F.when(by_added, 0).otherwise(seeks)))
+    return met, stored(pairs.select("node", "pivot", F.col("n1").alias("n"), linked.alias("linked"), ways.alias("ways")),
+                       "near-pivots")
 
 
 def _linked(sets: DataFrame) -> DataFrame:
@@ -211,18 +229,19 @@ def _linked(sets: DataFrame) -> DataFrame:
     # Buckets whose sets are one component are done.
     open_ = rooted(met).groupBy("signature", "pivot").agg(F.min("root").alias("x"), F.max("root").alias("y")).filter("x != y")
     around = met.join(open_.select("signature"), "signature", "left_semi").select("node", "pivot").distinct()
-    place = F.struct("root", "n", "own", "far", F.col("rank").cast("long").alias("rank"))
+    place = F.struct("root", "n", "own", "w.size", "w.rest", F.col("rank").cast("long").alias("rank"))
     traits = stored(
         rooted(near.join(around, ["node", "pivot"], "left_semi").join(sets.select("node", "own"), "node"))
-        .select("*", F.posexplode("apart").alias("rank", "trait")).filter(F.col("trait") >= int(COMMON))
-        .select("pivot", "trait", "node", place.alias("a"), F.expr("rank < sought").alias("sought"),
-                F.expr("rank < seeks").alias("seeks")), "traits")
-    seeking = traits.filter("seeks").select("pivot", "trait", F.col("node").alias("other"), F.col("a").alias("b"))
-    # Two sets differ at least in what only they have, and as much as their distances from the pivot do.  They
-    # share no more traits than follow the first one they share, which must suffice to make them similar.
-    candidates = traits.filter("sought").join(seeking, ["pivot", "trait"]).filter(
-        "a.root != b.root AND 7 * (a.own + b.own) <= a.n + b.n AND 7 * abs(a.far - b.far) <= a.n + b.n AND "
-        "14 * least(a.far - a.rank, b.far - b.rank) >= 7 * (a.far + b.far) - a.n - b.n")
+        .select("*", F.posexplode("ways").alias("way", "w")).select("*", F.posexplode("w.apart").alias("rank", "trait"))
+        .filter(F.col("trait") >= int(COMMON))
+        .select("pivot", "way", "trait", "node", place.alias("a"), F.expr("rank < w.sought").alias("sought"),
+                F.expr("rank < w.seeks").alias("seeks")), "traits")
+    seeking = traits.filter("seeks").select("pivot", "way", "trait", F.col("node").alias("other"), F.col("a").alias("b"))
+    # Two sets differ at least in what only they have, and as much as the rest that sets them apart from the pivot does
+    # in number.  They share no more traits than follow the first one they share, which must suffice to make them similar.
+    candidates = traits.filter("sought").join(seeking, ["pivot", "way", "trait"]).filter(
+        "a.root != b.root AND 7 * (a.own + b.own) <= a.n + b.n AND 7 * (a.size + b.size + abs(a.rest - b.rest) "
+        "- 2 * least(a.size - a.rank, b.size - b.rank)) <= a.n + b.n")
     pairs = stored(candidates.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("pivot"))
                    .distinct(), "candidates")
     more = stored(_apart(pairs, sets).filter(SIMILAR).select("node", "pivot"), "links")
