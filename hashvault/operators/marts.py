@@ -123,8 +123,11 @@ def scd2(
 
 
 def latest_per_order(sat: DataFrame, pk: str, ldts: str = "load_date") -> DataFrame:
-    """Latest satellite row of each key (one row per key and load date is guaranteed)."""
-    return pick_per_key(sat, [pk], [(ldts, True)])
+    """Latest satellite row of each key (one row per key and load date is guaranteed).
+
+    An order has few versions, so its rows are dealt by key before they are sorted.
+    """
+    return pick_per_key(sat.repartition(pk), [pk], [(ldts, True)])
 
 
 def fact(

@@ -7,9 +7,10 @@ many load dates in one batch, because every run rereads all landed rows.
 
 Scale notes
 -----------
-* Hubs, links and transactional links are one grouped ``min`` over an
-  ordering struct: partial aggregation runs before the shuffle, so a hot key
-  (a key account, a dominant supplier) is pre-reduced on every map task.
+* Hubs and links first keep the earliest load date of rows that are equal
+  otherwise.  That is a hash aggregate, combined before the shuffle without
+  sorting, so a hot key (a key account, a dominant supplier) is reduced to a
+  few rows on every map task.  Keys with few rows each are dealt by key instead.
 * Satellites first reduce to one row per (key, load date) the same way; the
   change-detection window then sees at most one row per key and load date,
   which bounds a key's group by the number of load dates, not by its rows.
@@ -55,6 +56,7 @@ def _first_sighting(
     ldts: str,
     record_source: str,
     tie_break: Sequence[str] = (),
+    deal_by_key: bool = False,
 ) -> DataFrame:
     """Earliest row of each ``pk`` over all sources.
 
@@ -75,9 +77,12 @@ def _first_sighting(
         for r in required:
             cond = cond & F.col(r).isNotNull()
         parts.append(frame.filter(cond))
-    # Exact repeats (an order staged once per line) cannot change a minimum; dropping them is a
-    # hash aggregate combined map-side, and leaves the sort-based pick far fewer rows.
-    rows = union_all(parts).distinct()
+    rows = union_all(parts)
+    if deal_by_key:
+        rows = rows.repartition(pk)
+    else:
+        # Of rows that differ in their load date only, the earliest is the first in any order that begins with it.
+        rows = rows.groupBy(*(c for c in rows.columns if c != ldts)).agg(F.min(ldts).alias(ldts))
     order = [ldts, "_rank", *tie_break]
     return pick_per_key(rows, [pk], order).select(*out_cols)
 
@@ -89,10 +94,14 @@ def hub(
     ldts: str = "load_date",
     record_source: str = "record_source",
     existing: DataFrame | None = None,
+    deal_by_key: bool = False,
 ) -> DataFrame:
-    """First sighting of every business key; rows with a missing key part are dropped."""
+    """First sighting of every business key; rows with a missing key part are dropped.
+
+    ``deal_by_key`` is for keys with few rows each, where reducing them ahead of the shuffle saves nothing.
+    """
     nks = [nk] if isinstance(nk, str) else list(nk)
-    rows = _first_sighting(sources, pk, nks, nks, ldts, record_source)
+    rows = _first_sighting(sources, pk, nks, nks, ldts, record_source, deal_by_key=deal_by_key)
     if existing is not None:
         rows = rows.join(existing.select(pk), pk, "left_anti")
     return rows
@@ -106,14 +115,15 @@ def link(
     record_source: str = "record_source",
     existing: DataFrame | None = None,
     required: Sequence[str] | None = None,
+    deal_by_key: bool = False,
 ) -> DataFrame:
     """First sighting of every relationship; rows missing a foreign key are dropped.
 
     ``required`` names the staged columns that must be present (by default the
-    hub keys themselves).
+    hub keys themselves), ``deal_by_key`` is as for :func:`hub`.
     """
     req = list(fks) if required is None else list(required)
-    rows = _first_sighting(sources, pk, req, list(fks), ldts, record_source, tie_break=list(fks))
+    rows = _first_sighting(sources, pk, req, list(fks), ldts, record_source, tie_break=list(fks), deal_by_key=deal_by_key)
     if existing is not None:
         rows = rows.join(existing.select(pk), pk, "left_anti")
     return rows

@@ -23,6 +23,8 @@ class HubSpec:
     stages: tuple[str, ...]
     # Staged column feeding each natural key, per stage, where it differs.
     columns: dict[str, dict[str, str]] = field(default_factory=dict)
+    # The key has only a few staged rows, so they are dealt by key once.
+    deal_by_key: bool = False
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,7 @@ class LinkSpec:
     fks: tuple[str, ...]
     stages: tuple[str, ...]
     required: tuple[str, ...] = ()
+    deal_by_key: bool = False
 
 
 @dataclass(frozen=True)
@@ -57,8 +60,8 @@ STAGE_SOURCES = {"orders": ORDERS_SOURCE, "inventory": INVENTORY_SOURCE}
 
 HUBS: dict[str, HubSpec] = {
     "hub_customer": HubSpec("customer_pk", ("customerkey",), ("orders",)),
-    "hub_order": HubSpec("order_pk", ("orderkey",), ("orders",)),
-    "hub_lineitem": HubSpec("lineitem_pk", ("orderkey", "linenumber"), ("orders",)),
+    "hub_order": HubSpec("order_pk", ("orderkey",), ("orders",), deal_by_key=True),
+    "hub_lineitem": HubSpec("lineitem_pk", ("orderkey", "linenumber"), ("orders",), deal_by_key=True),
     "hub_part": HubSpec("part_pk", ("partkey",), ("orders", "inventory")),
     "hub_supplier": HubSpec("supplier_pk", ("supplierkey",), ("orders", "inventory")),
     "hub_nation": HubSpec("nation_pk", ("nation_key",), ("orders", "inventory")),
@@ -67,11 +70,11 @@ HUBS: dict[str, HubSpec] = {
 
 LINKS: dict[str, LinkSpec] = {
     "link_customer_order": LinkSpec("order_customer_pk", ("customer_pk", "order_pk"), ("orders",),
-                                    ("customerkey", "orderkey")),
+                                    ("customerkey", "orderkey"), deal_by_key=True),
     "link_customer_nation": LinkSpec("link_customer_nation_pk", ("customer_pk", "nation_pk"), ("orders",),
                                      ("customerkey", "customer_nation_key")),
     "link_order_lineitem": LinkSpec("link_lineitem_order_pk", ("order_pk", "lineitem_pk"), ("orders",),
-                                    ("orderkey", "linenumber")),
+                                    ("orderkey", "linenumber"), deal_by_key=True),
     "link_inventory": LinkSpec("inventory_pk", ("supplier_pk", "part_pk"), ("inventory",),
                                ("partkey", "supplierkey")),
     "link_inventory_allocation": LinkSpec(
@@ -143,11 +146,11 @@ def build_model(name: str, stages: dict[str, DataFrame], existing: DataFrame | N
     if name in HUBS:
         spec = HUBS[name]
         sources = [Source(stages[s], STAGE_SOURCES[s], spec.columns.get(s)) for s in spec.stages]
-        return hub(sources, spec.pk, list(spec.nk), existing=existing)
+        return hub(sources, spec.pk, list(spec.nk), existing=existing, deal_by_key=spec.deal_by_key)
     if name in LINKS:
         spec = LINKS[name]
         sources = [Source(_required(stages[s], spec.required), STAGE_SOURCES[s]) for s in spec.stages]
-        return link(sources, spec.pk, list(spec.fks), existing=existing)
+        return link(sources, spec.pk, list(spec.fks), existing=existing, deal_by_key=spec.deal_by_key)
     if name in SATELLITES:
         spec = SATELLITES[name]
         df = _required(stages[spec.stage], spec.required)

@@ -73,8 +73,13 @@ def _geography(landing: Landing, prefix: str) -> DataFrame:
 
 
 def same_load_customers(landing: Landing) -> DataFrame:
-    """One customer record per (key, load date): the lowest in its other columns, NULLs last."""
-    return pick_per_key(landing["src_customer"], ["c_custkey", "load_date"], [])
+    """One customer record per (key, load date): the lowest in its other columns, NULLs last.
+
+    Few customers have several records in a load, so the rows are dealt first: sorting all that a task reads, to reduce
+    them ahead of the shuffle, would save nothing.
+    """
+    keys = ["c_custkey", "load_date"]
+    return pick_per_key(landing["src_customer"].repartition(*keys), keys, [])
 
 
 def _orders(landing: Landing, customers: bool) -> DataFrame:

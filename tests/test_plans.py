@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from conftest import data_dir
+from hashvault.operators.vault import hub, link
 from hashvault.plans import stages as stg
 from hashvault.plans.models import build_model
 from hashvault.plans.warehouse import _Stages
@@ -37,3 +38,14 @@ def test_line_table_is_shuffle_joined_and_scans_are_pruned(spark):
     # A hub of orders reads only the columns it needs from the line table.
     line_scan = [p for p in hub_plan.split("\n") if "src_lineitem" in p][0]
     assert "l_comment" not in line_scan and "l_shipinstruct" not in line_scan
+
+
+def test_hubs_and_links_sort_nothing_that_they_have_only_read(spark):
+    """Rows are reduced by hash or dealt by key first; a sort of all that a task reads would grow with its input."""
+    rows = spark.range(10).selectExpr("string(id) pk", "string(id) nk", "current_date() load_date", "'x' record_source")
+    for by_key in (False, True):
+        for loaded in (hub(rows, "pk", "nk", deal_by_key=by_key), link(rows, "pk", ["nk"], deal_by_key=by_key)):
+            plan = _plan(loaded)
+            before = plan[plan.rindex("Exchange hashpartitioning"):]
+            assert "Sort" not in before
+            assert by_key or "HashAggregate" in before
