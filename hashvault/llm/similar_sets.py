@@ -162,9 +162,11 @@ def _by_rarity(sets: DataFrame) -> DataFrame:
     level = F.when(F.col("c").isNull(), 0).otherwise(F.least(F.floor(F.log2("c")), F.lit(31))).cast("long")
     number = F.shiftleft(level, 58).bitwiseOR(F.shiftrightunsigned("value", 6))
     ranked = each.join(common, "value", "left").select("node", number.alias("number")).groupBy("node").agg(
-        F.count("*").alias("n"), F.count_if(F.col("number") < int(COMMON)).alias("own"),
-        F.sort_array(F.collect_list("number")).alias("shingles"))
-    return ranked.filter("4 * own <= n")
+        F.count_if(F.col("number") < int(COMMON)).alias("own"),
+        F.sort_array(F.array_distinct(F.collect_list("number"))).alias("shingles"))
+    # A repeated row brings its shingles again, so they are counted once they are distinct.
+    sized = ranked.select("node", F.size("shingles").cast("long").alias("n"), "own", "shingles")
+    return sized.filter("4 * own <= n")
 
 
 def _apart(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -260,7 +262,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     common = samples.groupBy("value").agg(F.count("*").alias("c")).filter("c > 1").select("value")
     crowded = samples.join(common, "value").groupBy("node", "n").agg(F.count("*").alias("c")).filter(
         F.col("c") >= F.least(F.lit(11), F.ceil(0.75 * F.col("n")))).select("node", "n")
-    chosen = classes.join(crowded, ["node", "n"], "left_semi").select("node", "a")
+    # Stored first, so that Spark knows how few they are and need not shuffle all texts to find theirs.
+    chosen = stored(classes.join(crowded, ["node", "n"], "left_semi").select("node", "a"), "chosen")
     sets = stored(docs.join(chosen, F.col("doc_id") == F.col("node")).select("node", "a", "text").mapInArrow(
         _sets, "node long, n long, shingles array<long>"), "sets")
 

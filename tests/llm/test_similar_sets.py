@@ -68,7 +68,7 @@ def test_groups_equal_the_comparison_of_all_pairs(spark):
 def test_shingles_that_one_set_has_come_first_and_those_of_most_sets_last(spark):
     sets = {1: [1, 2, 3, 4, 5], 2: [2, 3, 4, 5, 6], 3: [4, 5, 8, 9], 4: [5, 8, 9, 4]}
     rows = [(node, len(s), [v << 6 for v in s]) for node, s in sets.items()]
-    found = similar_sets._by_rarity(spark.createDataFrame(rows, "node long, n long, shingles array<long>")).collect()
+    found = similar_sets._by_rarity(spark.createDataFrame(rows + rows[3:], "node long, n long, shingles array<long>")).collect()
     level = {r.node: [(x >> 58, x & (1 << 58) - 1) for x in r.shingles] for r in found}
     assert {r.node: (r.n, r.own) for r in found} == {1: (5, 1), 2: (5, 1), 3: (4, 0), 4: (4, 0)}
     assert level[1] == [(0, 1), (1, 2), (1, 3), (2, 4), (2, 5)]
